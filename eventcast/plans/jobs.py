@@ -43,7 +43,7 @@ def fetch_snapshots_job(spark: SparkSession, pages: DataFrame, source_columns: D
     by :func:`eventcast.sources.pages.snapshots_without_complete_run`, so a
     scheduler can start new runs for them.
     """
-    runs = page_source.fetch_run_status(pages, source_columns).persist()
+    runs = page_source.fetch_runs(pages, source_columns).persist()
     rows = page_source.snapshot_rows(pages, runs.where("winner"))
     write_snapshots(rows, f"{out}/snapshots")
     written = spark.read.parquet(f"{out}/snapshots")
@@ -259,7 +259,7 @@ def table_fingerprint_query(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_manifest_query(spark: SparkSession, folder: str) -> DataFrame:
     pages = q.table(spark, folder, "fetch_pages")
     cols = q.table(spark, folder, "source_columns")
-    runs = page_source.fetch_run_status(pages, cols)
+    runs = page_source.fetch_runs(pages, cols)
     rows = page_source.snapshot_rows(pages, runs.where("winner"))
     return snapshot_manifest(rows, runs, cols)
 
