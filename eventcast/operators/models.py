@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.operators.features import FittedPreprocessing, fit_preprocessing
+from eventcast.session import shared_dir
 
 KEY = ["camis", "inspection_date_t"]
 WEIGHT = "class_weight"
@@ -121,7 +122,14 @@ def fit_forest(
     cutoff_day: float | None = None,
 ) -> TrainedModel:
     """Class-balanced random forest of Gini trees on bootstrap samples, trying
-    √p features per split. Spark caps depth at 30, which stands for unlimited."""
+    √p features per split. Spark caps depth at 30, which stands for unlimited.
+
+    Deep trees are grown level by level in node groups; caching each row's
+    node id (checkpointed every ten levels into the shared folder) and a 1 GB
+    aggregation budget per task cut the number of passes over the data several
+    times without changing any split.
+    """
+    shared_dir(train.sparkSession)
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -133,6 +141,9 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
     )
     return _fit(train, rf, "rf", cutoff_day)
 
