@@ -69,6 +69,12 @@ def fetch_run_status_query(spark: SparkSession, folder: str) -> DataFrame:
     return page_source.fetch_run_status(table(spark, folder, "fetch_pages"), table(spark, folder, "source_columns"))
 
 
+def refetch_snapshots_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots left without a complete run, with the run to restart."""
+    runs = page_source.fetch_runs(table(spark, folder, "fetch_pages"), table(spark, folder, "source_columns"))
+    return page_source.snapshots_without_complete_run(runs)
+
+
 def fetch_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
     return page_source.fetch_snapshot(table(spark, folder, "fetch_pages"), table(spark, folder, "source_columns"))
 
