@@ -76,13 +76,15 @@ class TrainedModel:
         return TrainedModel(model, pre, meta["cutoff_day"], meta["model_key"])
 
 
-def _fit(train: DataFrame, classifier, model_key: str, cutoff_day: float | None) -> TrainedModel:
+def _fit(train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None) -> TrainedModel:
+    """Fit preprocessing on ``train``, then the classifier built for its size."""
     counts = label_counts(train)
     pre = fit_preprocessing(train)
     stages = [pre.transformer(), pre.assembler()]
     prepared = with_class_weight(train, counts)
     for st in stages:
         prepared = st.transform(prepared)
+    classifier = make_classifier(sum(counts.values()))
     fitted = classifier.fit(prepared.select("features", LABEL, WEIGHT))
     return TrainedModel(PipelineModel(stages=stages + [fitted]), pre, cutoff_day, model_key)
 
@@ -97,20 +99,22 @@ def fit_logistic(
     weights Σw equals the number of training rows. Feature standardisation
     inside the optimiser is off, so the penalty acts on the encoded features.
     """
-    n = train.count()
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    return _fit(train, lr, "logreg", cutoff_day)
+
+    def make(n: int) -> LogisticRegression:
+        return LogisticRegression(
+            featuresCol="features",
+            labelCol=LABEL,
+            weightCol=WEIGHT,
+            regParam=1.0 / (c * n),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=max_iter,
+            tol=tol,
+            family="binomial",
+        )
+
+    return _fit(train, make, "logreg", cutoff_day)
 
 
 def fit_forest(
@@ -145,7 +149,7 @@ def fit_forest(
         checkpointInterval=10,
         maxMemoryInMB=1024,
     )
-    return _fit(train, rf, "rf", cutoff_day)
+    return _fit(train, lambda n: rf, "rf", cutoff_day)
 
 
 def add_score(model: PipelineModel, examples: DataFrame, name: str = "p_fail") -> DataFrame:

@@ -238,6 +238,14 @@ def evaluate_model_job_query(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_model_job(spark, examples, f"{work}/logreg", f"{work}/eval", 0.5)
 
 
+def evaluate_forest_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluation report of the stored forest beside the two simple baselines."""
+    work = run_dir(spark, "evaluate-forest")
+    examples = _examples_table(spark, folder, work)
+    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES, max_depth=q.FOREST_DEPTH)
+    return evaluate_model_job(spark, examples, f"{work}/rf", f"{work}/eval", 0.5)
+
+
 def compare_models_job_query(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "compare")
     examples = _examples_table(spark, folder, work)

@@ -385,3 +385,9 @@ def forest_scores_query(spark: SparkSession, folder: str) -> DataFrame:
     trained, test = _forest(spark, folder)
     return models.score(trained.model, test)
 
+
+def forest_threshold_sweep_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest part of the model comparison: metrics at 0.5 and 0.7."""
+    trained, test = _forest(spark, folder)
+    sweep = metrics.threshold_sweep(models.score(trained.model, test), COMPARISON_THRESHOLDS)
+    return metrics.mark_best(sweep)

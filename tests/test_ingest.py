@@ -170,3 +170,56 @@ def test_raw_type_validation(spark, odd_dir):
     ok = {"A", "B", "C"}
     bad_grades = {s for s, g in zip(raw["row_seq"], raw["grade"]) if g is not None and g.strip().upper() not in ok}
     assert {s for s, c, p in got if p == "bad_grade"} == bad_grades
+
+
+def test_paged_source_replays_recorded_pages(spark, tmp_path):
+    from eventcast.sources.paged_http import PagedJsonSource, page_params
+
+    # Made-up recorded pages: two records a page, a missing key, a number and
+    # a repeated record; the third page is the short one that ends the read.
+    pages = {
+        0: [{"camis": "1", "inspection_date": "2024-01-02T00:00:00.000"}, {"camis": "2", "score": 7}],
+        2: [{"camis": "2", "score": 7}, {"inspection_date": "2024-01-03"}],
+        4: [{"camis": "3", "grade": " b "}],
+    }
+    for offset, body in pages.items():
+        (tmp_path / f"page-{offset}.json").write_text(json.dumps(body))
+    spark.dataSource.register(PagedJsonSource)
+    df = (
+        spark.read.format("pagedjson")
+        .option("page_url", f"file://{tmp_path}/page-{{offset}}.json")
+        .option("rows", "5")
+        .option("page_size", "2")
+        .option("max_concurrency", "2")
+        .option("columns", "camis,inspection_date,grade,score")
+        .load()
+    )
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [
+        (0, "1", "2024-01-02T00:00:00.000", None, None),
+        (1, "2", None, None, "7"),
+        (2, "2", None, None, "7"),
+        (3, None, "2024-01-03", None, None),
+        (4, "3", None, " b ", None),
+    ]
+    p = page_params(["camis", "inspection_date"], "inspection_date", "2023-01-01", ":id", 123, 0)
+    assert p["$limit"] == "123" and p["$offset"] == "0"
+    assert "inspection_date >= '2023-01-01'" == p["$where"]
+
+
+def test_paged_source_rejects_an_error_page(spark, tmp_path):
+    from eventcast.sources.paged_http import PagedJsonSource
+
+    # A made-up error object where a page of records should be.
+    (tmp_path / "page-0.json").write_text(json.dumps({"error": True, "message": "query timed out"}))
+    spark.dataSource.register(PagedJsonSource)
+    df = (
+        spark.read.format("pagedjson")
+        .option("page_url", f"file://{tmp_path}/page-{{offset}}.json")
+        .option("rows", "1")
+        .option("page_size", "5")
+        .option("columns", "camis")
+        .load()
+    )
+    with pytest.raises(Exception, match="not a JSON array"):
+        df.collect()
