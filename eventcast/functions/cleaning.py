@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode white space: every character Python's str.isspace() accepts, written
-# as a Java regex class (Spark's trim() only removes the ASCII space).
-UNICODE_SPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Unicode white space: the characters Python's str.isspace() accepts, in code
+# point order (Spark's trim() only removes the ASCII space).
+UNICODE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # 'YYYY-MM-DD', alone or followed by 'T' and a time of day.
@@ -30,9 +31,12 @@ NEGATIVE_INFINITY = ["-inf", "-infinity"]
 
 
 def strip_unicode_space(c: Column) -> Column:
-    """Remove Unicode white space at both ends of a string."""
-    pattern = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
-    return F.regexp_replace(c, pattern, "")
+    """Remove Unicode white space at both ends of a string.
+
+    ``btrim`` with an explicit character set does this without a regular
+    expression, which matters on a column read for every raw row.
+    """
+    return F.btrim(c, F.lit(UNICODE_SPACE))
 
 
 def strict_day(c: Column, data_type: T.DataType | None = None) -> Column:

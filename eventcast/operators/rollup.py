@@ -123,7 +123,7 @@ def event_rollup(raw: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over a view named ``inspection_rows``; the
 # tests run it beside the DataFrame code. The white-space class matches
-# UNICODE_SPACE_CLASS in the cleaning functions.
+# UNICODE_SPACE in the cleaning functions.
 _WS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
