@@ -14,12 +14,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none —
-    a local run — is a fresh temporary folder created and registered.
+    It is read from ``spark.checkpoint.dir``. Only a local session without one
+    gets a fresh temporary folder; on a cluster the setting is required.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_KEY} to a folder every executor can reach; "
+            "jobs keep intermediate tables and checkpoints there"
+        )
     local = tempfile.mkdtemp(prefix="eventcast-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
