@@ -54,6 +54,7 @@ class TrainedModel:
     preprocessing: FittedPreprocessing
     cutoff_day: float | None
     model_key: str
+    test_fraction: float | None = None
 
     def save(self, path: str) -> None:
         """Store stages, fitted constants and the split cutoff under ``path``."""
@@ -62,6 +63,7 @@ class TrainedModel:
         meta = {
             "model_key": self.model_key,
             "cutoff_day": self.cutoff_day,
+            "test_fraction": self.test_fraction,
             "preprocessing": self.preprocessing.to_json(),
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
@@ -73,7 +75,7 @@ class TrainedModel:
         model = PipelineModel.load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         pre = FittedPreprocessing(**json.loads(meta["preprocessing"]))
-        return TrainedModel(model, pre, meta["cutoff_day"], meta["model_key"])
+        return TrainedModel(model, pre, meta["cutoff_day"], meta["model_key"], meta.get("test_fraction"))
 
 
 def _fit(train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None) -> TrainedModel:

@@ -73,6 +73,7 @@ def train_logistic_job(
     and store them, with the cutoff, as one model. Returns the coefficients."""
     cutoff, train, _ = _train_side(spark, examples_path, test_fraction)
     trained = models.fit_logistic(train, cutoff_day=cutoff)
+    trained.test_fraction = test_fraction
     trained.save(model_path)
     train.unpersist()
     return models.logistic_coefficients(trained)
@@ -90,6 +91,7 @@ def train_forest_job(
     """Fit and store the balanced random forest. Returns one row describing it."""
     cutoff, train, _ = _train_side(spark, examples_path, test_fraction)
     trained = models.fit_forest(train, num_trees, max_depth, seed, cutoff_day=cutoff)
+    trained.test_fraction = test_fraction
     trained.save(model_path)
     train.unpersist()
     rf = trained.model.stages[-1]
@@ -141,6 +143,7 @@ def evaluate_model_job(
             "model_key": trained.model_key,
             "model_name": type(trained.model.stages[-1]).__name__,
             "split_method": "time-quantile",
+            "test_fraction": trained.test_fraction,
             "cutoff_day": trained.cutoff_day,
             "cutoff_date": str(
                 spark.range(1).select(F.date_from_unix_date(F.floor(F.lit(trained.cutoff_day)).cast("int"))).first()[0]

@@ -88,16 +88,26 @@ def start_event_stream(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
     spec: EventSpec = DEFAULT_SPEC,
+    compact_every: int = 20,
 ):
     """Start the roll-up stream; each batch's changed events go to ``out/events``.
 
-    ``on_batch`` runs after the events of a batch are written. The query runs
-    until the input is exhausted (``availableNow``); call again with the same
-    checkpoint to continue after new input or a stop.
+    Every ``compact_every`` batches the whole current event table is also
+    written to ``out/events_compact``; readers start from the newest such
+    snapshot and add only later changes, so the versions they scan stay
+    bounded. ``on_batch`` runs after the events of a batch are written. The
+    query runs until the input is exhausted (``availableNow``); call again with
+    the same checkpoint to continue after new input or a stop.
     """
+    spark = raw_stream.sparkSession
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed.select(*EVENT_COLUMNS), f"{out}/events", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # Built from the previous snapshot, never from the one being written.
+            snapshot = _events_as_of(spark, out, batch_id, _last_compaction(spark, out, batch_id - 1))
+            write_batch(snapshot, f"{out}/events_compact", batch_id)
+            write_batch(spark.range(1).select(F.lit(batch_id).alias("compacted")), f"{out}/compactions", batch_id)
         if on_batch is not None:
             on_batch(changed, batch_id)
 
@@ -111,12 +121,25 @@ def start_event_stream(
     )
 
 
-def current_events(spark: SparkSession, out: str, through: int | None = None) -> DataFrame:
-    """The event table as of batch ``through`` (default: the newest)."""
+def _last_compaction(spark: SparkSession, out: str, through: int | None) -> int | None:
+    marks = read_log(spark, f"{out}/compactions", "compacted long", through)
+    return marks.agg(F.max("compacted")).first()[0]
+
+
+def _events_as_of(spark: SparkSession, out: str, through: int | None, base: int | None) -> DataFrame:
+    """Snapshot ``base`` (if any) plus the changes after it, up to ``through``."""
     log = read_log(spark, f"{out}/events", EVENT_SCHEMA, through)
+    if base is not None:
+        snapshot = spark.read.parquet(f"{out}/events_compact").where(F.col(BATCH) == base)
+        log = snapshot.unionByName(log.where(F.col(BATCH) > base))
     return latest_per_key(log, EVENT_KEY, EVENT_COLUMNS[2:])
 
 
+def current_events(spark: SparkSession, out: str, through: int | None = None) -> DataFrame:
+    """The event table as of batch ``through`` (default: the newest)."""
+    return _events_as_of(spark, out, through, _last_compaction(spark, out, through))
+
+
 # Examples ----------------------------------------------------------------
 
 

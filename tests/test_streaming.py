@@ -42,10 +42,11 @@ def test_event_stream_equals_batch_across_restart(spark, raw):
     _split_into_files(raw, f"{work}/all", "row_seq", 4)
     for i in (1, 2):
         spark.read.parquet(f"{work}/all/part-{i:03d}").write.parquet(f"{src}/part-{i:03d}")
-    stream.start_event_stream(_stream(spark, src, raw.schema), work, f"{work}/ck").awaitTermination()
+    # Compacting every second batch exercises reads that start at a compaction.
+    stream.start_event_stream(_stream(spark, src, raw.schema), work, f"{work}/ck", compact_every=2).awaitTermination()
     for i in (3, 4):
         spark.read.parquet(f"{work}/all/part-{i:03d}").write.parquet(f"{src}/part-{i:03d}")
-    stream.start_event_stream(_stream(spark, src, raw.schema), work, f"{work}/ck").awaitTermination()
+    stream.start_event_stream(_stream(spark, src, raw.schema), work, f"{work}/ck", compact_every=2).awaitTermination()
     assert _rows(stream.current_events(spark, work)) == _rows(rollup.event_rollup(raw))
 
 
@@ -56,7 +57,9 @@ def test_example_stream_equals_batch(spark, raw):
     src = spark.readStream.schema(raw.schema.add("_h", "long")).option("maxFilesPerTrigger", 1).option(
         "recursiveFileLookup", "true"
     ).parquet(f"{work}/source").drop("_h")
-    stream.start_event_stream(src, work, f"{work}/ck", stream.example_updater(spark, work)).awaitTermination()
+    stream.start_event_stream(
+        src, work, f"{work}/ck", stream.example_updater(spark, work), compact_every=2
+    ).awaitTermination()
     expected = history.supervised_examples(rollup.event_rollup(raw))
     assert _rows(stream.current_examples(spark, work)) == _rows(expected)
 
