@@ -1,10 +1,12 @@
-"""Class-balanced classifiers over the encoded examples, with Spark ML.
-
-The fitted preprocessing (a ``SQLTransformer`` with frozen constants), the
-vector assembler and the classifier form one ``PipelineModel``, so a stored
-model scores raw example columns exactly as it did when fitted. The split
-cutoff is stored beside the stages, so an evaluation can recompute the same
-test side and never score rows the model was trained on.
+"""Class-balanced classifiers over the encoded examples, as Spark ML pipelines.
+
+The fitted preprocessing (a ``SQLTransformer`` with frozen constants) and the
+classifier form one ``PipelineModel``, so a stored model scores raw example
+columns exactly as it did when fitted. Logistic regression is solved exactly
+by distributed Newton steps and scores through a generated SQL expression
+(MLlib's L-BFGS is available as ``solver="lbfgs"``); the forest is MLlib's.
+The split cutoff is stored beside the stages, so an evaluation can recompute
+the same test side and never score rows the model was trained on.
 """
 
 from __future__ import annotations
@@ -18,12 +20,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.feature import SQLTransformer
+
 from eventcast.operators.features import FittedPreprocessing, fit_preprocessing
+from eventcast.operators.logistic import fit_newton, score_sql
 from eventcast.session import shared_dir
 
 KEY = ["camis", "inspection_date_t"]
 WEIGHT = "class_weight"
 LABEL = "label"
+SCORE = "model_p_fail"
 
 
 def label_counts(train: DataFrame) -> dict[int, int]:
@@ -55,6 +61,8 @@ class TrainedModel:
     cutoff_day: float | None
     model_key: str
     test_fraction: float | None = None
+    coefficients: list[float] | None = None
+    intercept: float | None = None
 
     def save(self, path: str) -> None:
         """Store stages, fitted constants and the split cutoff under ``path``."""
@@ -64,6 +72,8 @@ class TrainedModel:
             "model_key": self.model_key,
             "cutoff_day": self.cutoff_day,
             "test_fraction": self.test_fraction,
+            "coefficients": self.coefficients,
+            "intercept": self.intercept,
             "preprocessing": self.preprocessing.to_json(),
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
@@ -75,7 +85,15 @@ class TrainedModel:
         model = PipelineModel.load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         pre = FittedPreprocessing(**json.loads(meta["preprocessing"]))
-        return TrainedModel(model, pre, meta["cutoff_day"], meta["model_key"], meta.get("test_fraction"))
+        return TrainedModel(
+            model,
+            pre,
+            meta["cutoff_day"],
+            meta["model_key"],
+            meta.get("test_fraction"),
+            meta.get("coefficients"),
+            meta.get("intercept"),
+        )
 
 
 def _fit(train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None) -> TrainedModel:
@@ -92,15 +110,38 @@ def _fit(train: DataFrame, make_classifier, model_key: str, cutoff_day: float |
 
 
 def fit_logistic(
-    train: DataFrame, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-12, cutoff_day: float | None = None
+    train: DataFrame,
+    c: float = 1.0,
+    max_iter: int = 2000,
+    tol: float = 1e-12,
+    cutoff_day: float | None = None,
+    solver: str = "newton",
 ) -> TrainedModel:
     """Class-balanced L2 logistic regression with an unpenalised intercept.
 
-    Minimises ½‖β‖² + C · Σ wᵢ · lossᵢ. Spark minimises the weight-averaged loss
-    plus ½ · regParam · ‖β‖², so regParam = 1 / (C · Σw); with balanced
-    weights Σw equals the number of training rows. Feature standardisation
-    inside the optimiser is off, so the penalty acts on the encoded features.
+    Minimises ½‖β‖² + C · Σ wᵢ · lossᵢ. The default solver takes exact Newton
+    steps (see :mod:`eventcast.operators.logistic`). ``solver="lbfgs"`` uses
+    MLlib instead: Spark minimises the weight-averaged loss plus
+    ½ · regParam · ‖β‖², so regParam = 1 / (C · Σw), where Σw is the number of
+    training rows for balanced weights, with feature standardisation off.
     """
+    if solver == "newton":
+        counts = label_counts(train)
+        pre = fit_preprocessing(train)
+        encode = pre.transformer()
+        rows = encode.transform(with_class_weight(train, counts))
+        beta, b, _ = fit_newton(rows, pre.slot_columns(), LABEL, WEIGHT, c=c)
+        scorer = SQLTransformer(statement=score_sql(pre.slot_columns(), beta, b, SCORE))
+        return TrainedModel(
+            PipelineModel(stages=[encode, scorer]),
+            pre,
+            cutoff_day,
+            "logreg",
+            coefficients=[float(x) for x in beta],
+            intercept=b,
+        )
+    if solver != "lbfgs":
+        raise ValueError(f"unknown solver {solver!r}")
 
     def make(n: int) -> LogisticRegression:
         return LogisticRegression(
@@ -161,7 +202,9 @@ def add_score(model: PipelineModel, examples: DataFrame, name: str = "p_fail") -
     can score the same rows one after another in a single pass, without a join.
     """
     before = set(examples.columns)
-    out = model.transform(examples).withColumn(name, vector_to_array(F.col("probability"))[1])
+    out = model.transform(examples)
+    p = vector_to_array(F.col("probability"))[1] if "probability" in out.columns else F.col(SCORE)
+    out = out.withColumn(name, p)
     return out.drop(*[c for c in out.columns if c not in before and c != name])
 
 
@@ -172,9 +215,12 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def logistic_coefficients(trained: TrainedModel) -> DataFrame:
     """One row per feature slot, then 'intercept'."""
-    lr = trained.model.stages[-1]
-    names = trained.preprocessing.slot_names()
-    rows = list(zip(names, [float(x) for x in lr.coefficients.toArray()]))
-    rows.append(("intercept", float(lr.intercept)))
+    if trained.coefficients is not None:
+        beta, b = trained.coefficients, trained.intercept
+    else:
+        lr = trained.model.stages[-1]
+        beta, b = [float(x) for x in lr.coefficients.toArray()], float(lr.intercept)
+    rows = list(zip(trained.preprocessing.slot_names(), [float(x) for x in beta]))
+    rows.append(("intercept", float(b)))
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "slot string, coefficient double")

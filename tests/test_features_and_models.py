@@ -145,7 +145,13 @@ def test_logistic_matches_a_direct_solution(spark, small_split):
     theta = _numpy_logistic(x, y, w)
     coef = {r.slot: r.coefficient for r in models.logistic_coefficients(trained).collect()}
     got = np.array([coef[s] for s in trained.preprocessing.slot_names()] + [coef["intercept"]])
-    assert np.max(np.abs(got - theta)) < 1e-4
+    assert np.max(np.abs(got - theta)) < 1e-7
+    # MLlib's L-BFGS reaches the same optimum only roughly: the intercept and
+    # the one-hot blocks are nearly collinear.
+    approx = models.fit_logistic(train, solver="lbfgs")
+    coef = {r.slot: r.coefficient for r in models.logistic_coefficients(approx).collect()}
+    got = np.array([coef[s] for s in approx.preprocessing.slot_names()] + [coef["intercept"]])
+    assert np.max(np.abs(got - theta)) < 1e-2
 
 
 def test_logistic_rejects_a_single_class(spark, small_split):
