@@ -49,7 +49,14 @@ def examples_of(spark: SparkSession, folder: str, with_last_known_grade: bool =
 
 
 def quantile_split_of(spark: SparkSession, folder: str, with_last_known_grade: bool = False) -> DataFrame:
-    return split.split_at_quantile(examples_of(spark, folder, with_last_known_grade), TEST_FRACTION)
+    """Examples with their side of the quantile split.
+
+    The examples feed both the cutoff and the sides, and often several
+    aggregates after that, so they are persisted (memory, spilling to disk)
+    rather than rebuilt from raw rows each time.
+    """
+    examples = examples_of(spark, folder, with_last_known_grade).persist(StorageLevel.MEMORY_AND_DISK)
+    return split.split_at_quantile(examples, TEST_FRACTION)
 
 
 def sides_of(spark: SparkSession, folder: str, with_last_known_grade: bool = False) -> tuple[DataFrame, DataFrame]:
