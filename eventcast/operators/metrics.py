@@ -269,6 +269,56 @@ def ranking_quality(long_scores: DataFrame, blocks: int = 4096) -> DataFrame:
     )
 
 
+def sweep_requests(long_scores: DataFrame, requests: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Validate each requested threshold list and sweep its predictor's scores.
+
+    ``long_scores`` holds predictor, p_fail and y_t1; ``requests`` holds
+    request_id, model_key, thresholds. Requests for other predictors are
+    ignored. An invalid list (null, empty, or a value outside [0, 1]) gives one
+    row with ``valid`` false and null metrics; a valid one gives a row per
+    element in list order, with ``is_best`` on the first highest F1.
+
+    Scores first collapse to a (predictor, score, label) histogram — a
+    baseline has only a few distinct scores — and the thresholds are matched
+    against that histogram, never against examples.
+    """
+    hist = long_scores.groupBy("predictor", "p_fail", "y_t1").agg(F.count(F.lit(1)).alias("n"))
+    reqs = requests.where(F.col("model_key").isin(*predictors))
+    valid = (
+        F.col("thresholds").isNotNull()
+        & (F.size("thresholds") > 0)
+        & F.forall("thresholds", lambda t: t.isNotNull() & (t >= 0.0) & (t <= 1.0))
+    )
+    reqs = reqs.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    invalid_rows = reqs.where(~F.col("valid")).select(
+        "request_id",
+        "model_key",
+        "valid",
+        F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("double").alias("threshold"),
+        *[F.lit(None).cast("double").alias(c) for c in METRIC_COLUMNS],
+        F.lit(None).cast("boolean").alias("is_best"),
+    )
+    points = reqs.where("valid").select(
+        "request_id", "model_key", "valid", F.posexplode("thresholds").alias("position", "threshold")
+    )
+    d = decide_fail(F.col("p_fail"), F.col("threshold"))
+    y = F.col("y_t1") == 1
+    counts = (
+        points.join(hist, points["model_key"] == hist["predictor"], "left")
+        .groupBy("request_id", "model_key", "valid", "position", "threshold")
+        .agg(
+            F.coalesce(F.sum(F.when(d & y, F.col("n"))), F.lit(0)).alias("tp"),
+            F.coalesce(F.sum(F.when(d & ~y, F.col("n"))), F.lit(0)).alias("fp"),
+            F.coalesce(F.sum(F.when(~d & y, F.col("n"))), F.lit(0)).alias("fn"),
+        )
+    )
+    swept = mark_best(with_fail_metrics(counts), ["request_id"]).select(
+        "request_id", "model_key", "valid", F.col("position").cast("int"), "threshold", *METRIC_COLUMNS, "is_best"
+    )
+    return swept.unionByName(invalid_rows)
+
+
 # Reference SQL (DuckDB dialect) for the metric queries over the baselines'
 # test-side scores; builds on the baseline CTEs.
 def _scores_with(*ctes: str) -> str:

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.functions.cleaning import decide_fail
 from eventcast.operators import baselines, features, history, metrics, models, projection, rollup, split
 from eventcast.sources import pages as page_source
 from eventcast.sources.schema_check import source_schema_check
@@ -258,52 +257,8 @@ def baseline_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_sweep_requests_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics_requests(baseline_score_table(spark, folder), table(spark, folder, "threshold_lists"))
-
-
-def metrics_requests(wide_scores: DataFrame, requests: DataFrame) -> DataFrame:
-    """Validate each requested threshold list and sweep its baseline.
-
-    Scores first collapse to a histogram of (predictor, score, label) counts —
-    a baseline has only a few distinct scores — and the request thresholds are
-    matched against that histogram, never against examples.
-    """
-    long = wide_scores.unpivot(KEY + ["y_t1"], BASELINE_KEYS, "predictor", "p_fail")
-    hist = long.groupBy("predictor", "p_fail", "y_t1").agg(F.count(F.lit(1)).alias("n"))
-    reqs = requests.where(F.col("model_key").isin(*BASELINE_KEYS))
-    valid = (
-        F.col("thresholds").isNotNull()
-        & (F.size("thresholds") > 0)
-        & F.forall("thresholds", lambda t: t.isNotNull() & (t >= 0.0) & (t <= 1.0))
-    )
-    reqs = reqs.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    invalid_rows = reqs.where(~F.col("valid")).select(
-        "request_id",
-        "model_key",
-        "valid",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("double").alias("threshold"),
-        *[F.lit(None).cast("double").alias(c) for c in metrics.METRIC_COLUMNS],
-        F.lit(None).cast("boolean").alias("is_best"),
-    )
-    points = reqs.where("valid").select(
-        "request_id", "model_key", "valid", F.posexplode("thresholds").alias("position", "threshold")
-    )
-    d = decide_fail(F.col("p_fail"), F.col("threshold"))
-    y = F.col("y_t1") == 1
-    counts = (
-        points.join(hist, points["model_key"] == hist["predictor"], "left")
-        .groupBy("request_id", "model_key", "valid", "position", "threshold")
-        .agg(
-            F.coalesce(F.sum(F.when(d & y, F.col("n"))), F.lit(0)).alias("tp"),
-            F.coalesce(F.sum(F.when(d & ~y, F.col("n"))), F.lit(0)).alias("fp"),
-            F.coalesce(F.sum(F.when(~d & y, F.col("n"))), F.lit(0)).alias("fn"),
-        )
-    )
-    swept = metrics.mark_best(metrics.with_fail_metrics(counts), ["request_id"]).select(
-        "request_id", "model_key", "valid", F.col("position").cast("int"), "threshold", *metrics.METRIC_COLUMNS, "is_best"
-    )
-    return swept.unionByName(invalid_rows)
+    long = baseline_score_table(spark, folder).unpivot(KEY + ["y_t1"], BASELINE_KEYS, "predictor", "p_fail")
+    return metrics.sweep_requests(long, table(spark, folder, "threshold_lists"), BASELINE_KEYS)
 
 
 # Features and models ----------------------------------------------------
