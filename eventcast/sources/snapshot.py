@@ -8,6 +8,7 @@ others alone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,19 +78,20 @@ def table_fingerprint(spark: SparkSession, path: str) -> DataFrame:
     file metadata on executors; only ``length`` and ``modificationTime`` are
     selected, so file contents are never read.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(path)
+            .select("length", "modificationTime")
+        )
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame(
             [(path, False, None, None)], "path string, exists boolean, size_bytes long, mtime_utc timestamp"
         )
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .select("length", "modificationTime")
-    )
     return files.agg(
         F.lit(path).alias("path"),
         F.lit(True).alias("exists"),

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +50,9 @@ def read_log(spark: SparkSession, path: str, schema: str, through: int | None =
     """A change log, up to and including batch ``through``; empty when none was written."""
     try:
         log = spark.read.parquet(path)
-    except Exception as err:  # A log no batch has written yet has no files.
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        # A log that no batch has written yet has no files.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return spark.createDataFrame([], f"{schema}, {BATCH} long")
         raise
     return log if through is None else log.where(F.col(BATCH) <= through)

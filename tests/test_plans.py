@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from eventcast.plans import queries as q
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def test_examples_use_one_window_and_two_shuffles(spark, small_dir):
