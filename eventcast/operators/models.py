@@ -172,9 +172,9 @@ def fit_forest(
     √p features per split. Spark caps depth at 30, which stands for unlimited.
 
     Deep trees are grown level by level in node groups; caching each row's
-    node id (checkpointed every ten levels into the shared folder) and a 1 GB
-    aggregation budget per task cut the number of passes over the data several
-    times without changing any split.
+    node id between levels (checkpointed every ten levels into the shared
+    folder) saves recomputing it from the root at every level, several times
+    faster without changing any split.
     """
     shared_dir(train.sparkSession)
     rf = RandomForestClassifier(
@@ -190,7 +190,7 @@ def fit_forest(
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=256,
     )
     return _fit(train, lambda n: rf, "rf", cutoff_day)
 
