@@ -67,11 +67,14 @@ def entity_timeline(events: DataFrame) -> DataFrame:
     """1-based place of each event in its entity's timeline, and the entity's
     event count; events with a null entity are left out."""
     w = timeline_window()
+    # The whole-partition frame of the same ordered window keeps both columns
+    # in one Window node over one sort.
+    everything = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return events.where(F.col("camis").isNotNull()).select(
         "camis",
         "inspection_date_t",
         F.row_number().over(w).alias("event_index"),
-        F.count(F.lit(1)).over(Window.partitionBy("camis")).alias("n_events"),
+        F.count(F.lit(1)).over(everything).alias("n_events"),
     )
 
 

@@ -31,6 +31,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "PushedFilters: [IsNotNull(camis)]" in plan
 
 
+def test_timeline_uses_one_window(spark, small_dir):
+    assert _plan(q.entity_timeline_query(spark, small_dir)).count("Window [") == 1
+
+
 def test_window_never_runs_unpartitioned_over_rows(spark, small_dir):
     for query in (q.previous_event_query, q.trailing_means_query, q.entity_timeline_query):
         plan = _plan(query(spark, small_dir))
