@@ -5,9 +5,17 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from eventcast.plans import queries as q
 
 
+@pytest.fixture(autouse=True)
+def empty_cache(spark):
+    """Plans are read without tables cached by earlier tests."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     """The physical plan as ``explain`` prints it."""
     buf = io.StringIO()
