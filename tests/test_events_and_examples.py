@@ -152,3 +152,22 @@ def test_results_do_not_depend_on_partitioning(raw):
     shuffled = raw.repartition(7, "row_seq")
     b = {tuple(r) for r in history.supervised_examples(rollup.event_rollup(shuffled)).collect()}
     assert a == b
+
+
+def test_typed_key_and_score_columns(spark):
+    """Two visits of one business with a numeric key and numeric scores."""
+    raw = spark.createDataFrame(
+        [
+            (1, 1, "2024-01-01", "Cycle", "A", 5, "10F", "desc1", "Not Critical"),
+            (2, 1, "2024-02-01", "Cycle", "B", 20, "06C", "desc2", "Critical"),
+        ],
+        "row_seq bigint, camis bigint, inspection_date string, inspection_type string, grade string, "
+        "score bigint, violation_code string, violation_description string, critical_flag string",
+    )
+    rows = history.supervised_examples(rollup.event_rollup(raw)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.camis, r.inspection_date_t, r.grade_t, r.score_t) == (1, D(2024, 1, 1), "A", 5.0)
+    assert (r.n_violations_t, r.n_critical_violations_t) == (1, 0)
+    assert r.prev_grade is None and r.score_t_mean_prev3 is None
+    assert (r.inspection_date_t1, r.grade_t1, r.y_t1) == (D(2024, 2, 1), "B", 1)
