@@ -22,10 +22,13 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_snapshots(rows: DataFrame, path: str) -> None:
-    """Overwrite each snapshot present in ``rows``, one folder per snapshot name."""
+    """Overwrite each snapshot present in ``rows``, one folder per snapshot name.
+
+    Rows are written by the tasks that parsed them, without a shuffle: a
+    snapshot that holds most of the rows still spreads over many writers.
+    """
     (
-        rows.repartition("snapshot_name", "fetch_id", "row_seq")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_name")
         .parquet(path)
