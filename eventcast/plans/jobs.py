@@ -279,7 +279,8 @@ def end_to_end_run_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch snapshots, build examples, train both models, evaluate and compare.
 
     Returns the comparison table. Each stage reads the files the previous
-    stage wrote.
+    stage wrote; the examples are built from the folder's raw inspection
+    table, which is the snapshot the models learn from.
     """
     work = run_dir(spark, "end-to-end")
     fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), q.table(spark, folder, "source_columns"), f"{work}/fetch")
