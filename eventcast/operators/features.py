@@ -158,8 +158,12 @@ def one_hot_slots(
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights: a training example weighs n_train / (2 · n_label)."""
     per = train.groupBy("y_t1").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return per.withColumn("weight", total / (2.0 * F.col("n")))
+    total = per.agg(F.sum("n").alias("n_train"))
+    return (
+        per.crossJoin(F.broadcast(total))
+        .withColumn("weight", F.col("n_train") / (2.0 * F.col("n")))
+        .drop("n_train")
+    )
 
 
 def sql_string(value: str) -> str:
