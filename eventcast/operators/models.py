@@ -52,6 +52,37 @@ def with_class_weight(train: DataFrame, counts: dict[int, int]) -> DataFrame:
     return train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col("y_t1").cast("double"))
 
 
+# Driver heap that Spark's tree-ensemble writer needs per stored node, from
+# runs where a million-node forest failed to store in 1 GB and stored in 8 GB.
+BYTES_PER_STORED_NODE = 2048
+
+
+def _memory_bytes(text: str) -> int:
+    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def _check_heap_for_save(spark: SparkSession, model: PipelineModel) -> None:
+    """Fail at once, rather than exhaust the driver, when a forest is too big to store.
+
+    Spark's writer for tree ensembles needs driver memory in proportion to the
+    number of nodes; without enough the driver stalls in garbage collection.
+    """
+    nodes = sum(int(getattr(st, "totalNumNodes", 0) or 0) for st in model.stages)
+    if not nodes:
+        return
+    heap = _memory_bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    need = nodes * BYTES_PER_STORED_NODE
+    if need > heap:
+        raise MemoryError(
+            f"storing a model of {nodes} tree nodes needs about {need / 2**30:.1f} GiB of driver heap; "
+            f"spark.driver.memory is {heap / 2**30:.1f} GiB"
+        )
+
+
 @dataclass
 class TrainedModel:
     """A fitted pipeline with what is needed to reproduce and describe it."""
@@ -66,8 +97,9 @@ class TrainedModel:
 
     def save(self, path: str) -> None:
         """Store stages, fitted constants and the split cutoff under ``path``."""
-        self.model.write().overwrite().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
+        _check_heap_for_save(spark, self.model)
+        self.model.write().overwrite().save(f"{path}/pipeline")
         meta = {
             "model_key": self.model_key,
             "cutoff_day": self.cutoff_day,

@@ -192,3 +192,12 @@ def test_forest_beats_the_constant_baseline(spark, small_split):
     ).first()
     assert counts.tp > 0
     assert scored.where("p_fail < 0 OR p_fail > 1").count() == 0
+
+
+def test_forest_too_big_for_the_heap_fails_fast(spark, small_split, monkeypatch):
+    train, _ = small_split
+    trained = models.fit_forest(train, num_trees=3, max_depth=4)
+    trained.save(run_dir(spark, "small-forest"))
+    monkeypatch.setattr(models, "BYTES_PER_STORED_NODE", 2**40)
+    with pytest.raises(MemoryError):
+        trained.save(run_dir(spark, "huge-forest"))
