@@ -14,7 +14,7 @@ import pytest
 from eventcast.operators import projection
 from eventcast.plans import queries as q
 from eventcast.sources import pages as page_source
-from eventcast.sources.schema_check import SchemaError, require_columns, source_schema_check
+from eventcast.sources.schema_check import SchemaError, require_columns
 from eventcast.sources.snapshot import snapshot_manifest, table_fingerprint, write_snapshots
 from eventcast.session import run_dir
 
