@@ -23,6 +23,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventcast.operators.baselines import split_with
 from eventcast.spec import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES
 
 KEY = ["camis", "inspection_date_t"]
@@ -260,3 +261,63 @@ def fit_preprocessing(train: DataFrame, null_category: bool = False) -> FittedPr
             cats = sorted((v for v in filled if v is not None), key=lambda v: v.encode("utf-8"))
         categories[c] = cats
     return FittedPreprocessing(medians, scales, modes, categories, null_category)
+
+
+# Reference SQL (DuckDB dialect) for the feature queries; builds on the split CTEs.
+def _train_with(*ctes: str) -> str:
+    return split_with("train AS (SELECT * FROM split WHERE side = 'train')", *ctes)
+
+
+def _each(features: Sequence[str], template: str) -> str:
+    return "\nUNION ALL\n".join(template.format(f=f) for f in features)
+
+
+FEATURE_PROJECTION_SQL = _train_with() + "SELECT camis, inspection_date_t, " + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC_FEATURES
+) + ", inspection_type, grade_t, prev_grade, y_t1 FROM examples"
+
+MEDIAN_FILL_SQL = _train_with() + _each(
+    NUMERIC_FEATURES,
+    "SELECT '{f}' AS feature, count({f}) AS n_values, CAST(median(CAST({f} AS DOUBLE)) AS DOUBLE) AS median, "
+    "count({f}) > 0 AS kept FROM train",
+)
+
+POPULATION_SCALE_SQL = _train_with(
+    "med AS (" + _each(NUMERIC_FEATURES, "SELECT '{f}' AS feature, median(CAST({f} AS DOUBLE)) AS m FROM train") + ")"
+) + "SELECT feature, std_pop, CASE WHEN std_pop = 0 THEN 1.0 ELSE std_pop END AS scale FROM (\n" + _each(
+    NUMERIC_FEATURES,
+    "SELECT '{f}' AS feature, stddev_pop(coalesce(CAST({f} AS DOUBLE), "
+    "(SELECT m FROM med WHERE feature = '{f}'))) AS std_pop FROM train "
+    "WHERE (SELECT m FROM med WHERE feature = '{f}') IS NOT NULL",
+) + "\n) s WHERE std_pop IS NOT NULL"
+
+_CATEGORY_COUNTS = "counts AS (" + _each(
+    CATEGORICAL_FEATURES, "SELECT '{f}' AS feature, {f} AS value, count(*) AS n FROM train GROUP BY {f}"
+) + ")"
+
+_MODES = """modes AS (
+  SELECT f.feature, m.value AS mode, coalesce(m.n, 0) AS n_mode
+  FROM (VALUES ('inspection_type'), ('grade_t'), ('prev_grade')) f(feature)
+  LEFT JOIN (
+    SELECT feature, value, n,
+           row_number() OVER (PARTITION BY feature ORDER BY n DESC, value ASC) AS rk
+    FROM counts WHERE value IS NOT NULL
+  ) m ON m.feature = f.feature AND m.rk = 1
+)"""
+
+MODE_FILL_SQL = _train_with(_CATEGORY_COUNTS, _MODES) + "SELECT feature, mode, CAST(n_mode AS BIGINT) AS n_mode FROM modes"
+
+ONE_HOT_ENCODING_SQL = _train_with(_CATEGORY_COUNTS, _MODES) + """SELECT feature,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS INTEGER) AS slot, category
+FROM (SELECT DISTINCT c.feature, coalesce(c.value, m.mode) AS category
+      FROM counts c JOIN modes m USING (feature)) v
+WHERE category IS NOT NULL"""
+
+ONE_HOT_NULL_CATEGORY_SQL = _train_with(_CATEGORY_COUNTS) + """SELECT feature,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value ASC NULLS LAST) - 1 AS INTEGER) AS slot,
+       value AS category
+FROM (SELECT DISTINCT feature, value FROM counts) v"""
+
+CLASS_WEIGHTS_SQL = _train_with() + """SELECT y_t1, count(*) AS n,
+       CAST((SELECT count(*) FROM train) AS DOUBLE) / (2.0 * count(*)) AS weight
+FROM train GROUP BY y_t1"""
