@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventcast.functions.cleaning import clean_grade, lenient_number, lookback_bound, strict_day
+from eventcast.operators.rollup import CLEAN_ROWS_CTE
 from eventcast.spec import DEFAULT_SPEC, EventSpec
 
 
@@ -86,3 +87,36 @@ def raw_type_validation(raw: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataF
         raw.select(F.col(spec.row_order).alias("row_seq"), F.explode(failed).alias("c"))
         .select("row_seq", "c.column_name", "c.problem", "c.raw_value")
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``inspection_rows``.
+_RAW_COLUMNS = (
+    "row_seq, camis, inspection_date, inspection_type, grade, score, "
+    "violation_code, violation_description, critical_flag"
+)
+_DAY = (
+    "CASE WHEN regexp_full_match(inspection_date, '\\d{4}-\\d{2}-\\d{2}(T[\\s\\S]*)?') "
+    "THEN CAST(try_strptime(substr(inspection_date, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+SOURCE_PROJECTION_SQL = f"SELECT {_RAW_COLUMNS} FROM inspection_rows"
+
+LOOKBACK_FILTER_SQL = f"SELECT {_RAW_COLUMNS} FROM inspection_rows WHERE {_DAY} >= DATE '2023-01-01'"
+
+RAW_TYPE_VALIDATION_SQL = f"""WITH {CLEAN_ROWS_CTE},
+r AS (
+  SELECT row_seq, camis, inspection_date, grade, score, {_DAY} AS day FROM inspection_rows
+)
+SELECT row_seq, 'camis' AS column_name, 'missing_key' AS problem, CAST(NULL AS VARCHAR) AS raw_value
+FROM r WHERE camis IS NULL
+UNION ALL
+SELECT row_seq, 'inspection_date', 'missing_date', NULL FROM r WHERE inspection_date IS NULL
+UNION ALL
+SELECT row_seq, 'inspection_date', 'bad_date', inspection_date FROM r
+WHERE inspection_date IS NOT NULL AND day IS NULL
+UNION ALL
+SELECT r.row_seq, 'score', 'bad_score', r.score FROM r JOIN clean c USING (row_seq)
+WHERE r.score IS NOT NULL AND c.score IS NULL
+UNION ALL
+SELECT r.row_seq, 'grade', 'bad_grade', r.grade FROM r JOIN clean c USING (row_seq)
+WHERE r.grade IS NOT NULL AND c.grade IS NULL"""
