@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -70,7 +71,11 @@ def _value(v):
     if v is None:
         return None
     if isinstance(v, pd.Timestamp):
-        return v.date() if v == v.normalize() and v.tzinfo is None else v.to_pydatetime()
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.date() if v == v.normalize() else v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             v = v.item()
