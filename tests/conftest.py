@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -76,6 +77,8 @@ def _value(v):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, np.ndarray):
+        return tuple(_value(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             v = v.item()
