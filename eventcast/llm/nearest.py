@@ -96,7 +96,7 @@ def blocks(rows: DataFrame, width: int, reach: np.ndarray | None) -> DataFrame:
                 small = vectors.astype("<i4") if np.abs(vectors).max(initial=0) < 1 << 31 else vectors
                 out: dict[str, list] = {"cell": [], "ids": [], "vectors": []}
                 for i in range(PIVOTS if reach is None else len(reach)):
-                    mine = cell == i if reach is None else (far >= reach[i, cell, 0]) & (far <= reach[i, cell, 1]) & np.isfinite(reach[i, cell, 0])
+                    mine = cell == i if reach is None else (far >= reach[i, cell, 0]) & (far <= reach[i, cell, 1])
                     if mine.any():
                         out["cell"].append(i)
                         out["ids"].append(ids[mine].astype("<i8").tobytes())
