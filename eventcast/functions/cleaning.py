@@ -20,7 +20,7 @@ UNICODE_SPACE = (
 )
 
 # 'YYYY-MM-DD', alone or followed by 'T' and a time of day.
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}(T[\s\S]*)?$"
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"

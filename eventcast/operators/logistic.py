@@ -104,6 +104,8 @@ def fit_newton(
             theta, loss, grad, hess, objective = candidate, new_loss, new_grad, new_hess, new_objective
             if np.max(np.abs(scale * step)) < tol:
                 break
+        else:
+            raise RuntimeError(f"logistic regression has not converged in {max_iter} steps")
     finally:
         data.unpersist()
     return theta[:-1], float(theta[-1]), passes

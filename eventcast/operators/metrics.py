@@ -213,7 +213,21 @@ def calibration_table(scored: DataFrame, bins: int = 10, score: str = "p_fail")
     )
 
 
-def ranking_quality(long_scores: DataFrame, blocks: int = 4096) -> DataFrame:
+def score_counts(wide: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """(predictor, p_fail, y_t1, n) from one score column per predictor.
+
+    Equal score combinations are counted before the columns become rows, so
+    that examples are never copied per predictor.
+    """
+    groups = wide.groupBy("y_t1", *predictors).agg(F.count(F.lit(1)).alias("n"))
+    return groups.unpivot(["y_t1", "n"], list(predictors), "predictor", "p_fail")
+
+
+def _with_n(long_scores: DataFrame) -> DataFrame:
+    return long_scores if "n" in long_scores.columns else long_scores.withColumn("n", F.lit(1))
+
+
+def ranking_quality(long_scores: DataFrame, blocks: int = 4096, predictors: Sequence[str] = ()) -> DataFrame:
     """ROC AUC (ties count one half) and average precision per predictor.
 
     Input: predictor, y_t1, p_fail. The examples first collapse to a histogram
@@ -224,9 +238,10 @@ def ranking_quality(long_scores: DataFrame, blocks: int = 4096) -> DataFrame:
     of distinct scores.
     """
     p = F.col("p_fail")
-    valid = long_scores.where(p.isNotNull() & ~F.isnan(p) & F.col("y_t1").isNotNull())
+    valid = _with_n(long_scores).where(p.isNotNull() & ~F.isnan(p) & F.col("y_t1").isNotNull())
     hist = valid.groupBy("predictor", "p_fail").agg(
-        F.count_if(F.col("y_t1") == 1).alias("pos"), F.count_if(F.col("y_t1") != 1).alias("neg")
+        F.sum(F.when(F.col("y_t1") == 1, F.col("n")).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("y_t1") != 1, F.col("n")).otherwise(0)).alias("neg"),
     )
     block = F.floor(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)) * blocks).cast("int")
     hist = hist.withColumn("block", block)
@@ -258,7 +273,7 @@ def ranking_quality(long_scores: DataFrame, blocks: int = 4096) -> DataFrame:
             * F.try_divide(F.col("cum_pos").cast("double"), F.col("cum_pos") + F.col("cum_neg"))
         ).alias("ap_part"),
     )
-    return per_score.groupBy("predictor").agg(
+    quality = per_score.groupBy("predictor").agg(
         F.max("n_pos").cast("long").alias("n_pos"),
         F.max("n_neg").cast("long").alias("n_neg"),
         F.when(
@@ -267,6 +282,11 @@ def ranking_quality(long_scores: DataFrame, blocks: int = 4096) -> DataFrame:
         ).alias("roc_auc"),
         F.when(F.max("n_pos") > 0, F.sum("ap_part")).alias("average_precision"),
     )
+    if not predictors:
+        return quality
+    # A named predictor without any scored example still gets its row.
+    names = long_scores.sparkSession.createDataFrame([(p,) for p in predictors], "predictor string")
+    return names.join(quality, "predictor", "left").fillna(0, ["n_pos", "n_neg"])
 
 
 def sweep_requests(long_scores: DataFrame, requests: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -282,7 +302,7 @@ def sweep_requests(long_scores: DataFrame, requests: DataFrame, predictors: Sequ
     baseline has only a few distinct scores — and the thresholds are matched
     against that histogram, never against examples.
     """
-    hist = long_scores.groupBy("predictor", "p_fail", "y_t1").agg(F.count(F.lit(1)).alias("n"))
+    hist = _with_n(long_scores).groupBy("predictor", "p_fail", "y_t1").agg(F.sum("n").alias("n"))
     reqs = requests.where(F.col("model_key").isin(*predictors))
     valid = (
         F.col("thresholds").isNotNull()

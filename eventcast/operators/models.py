@@ -52,37 +52,6 @@ def with_class_weight(train: DataFrame, counts: dict[int, int]) -> DataFrame:
     return train.withColumn(WEIGHT, weight).withColumn(LABEL, F.col("y_t1").cast("double"))
 
 
-# Driver heap that Spark's tree-ensemble writer needs per stored node, from
-# runs where a million-node forest failed to store in 1 GB and stored in 8 GB.
-BYTES_PER_STORED_NODE = 2048
-
-
-def _memory_bytes(text: str) -> int:
-    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
-def _check_heap_for_save(spark: SparkSession, model: PipelineModel) -> None:
-    """Fail at once, rather than exhaust the driver, when a forest is too big to store.
-
-    Spark's writer for tree ensembles needs driver memory in proportion to the
-    number of nodes; without enough the driver stalls in garbage collection.
-    """
-    nodes = sum(int(getattr(st, "totalNumNodes", 0) or 0) for st in model.stages)
-    if not nodes:
-        return
-    heap = _memory_bytes(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    need = nodes * BYTES_PER_STORED_NODE
-    if need > heap:
-        raise MemoryError(
-            f"storing a model of {nodes} tree nodes needs about {need / 2**30:.1f} GiB of driver heap; "
-            f"spark.driver.memory is {heap / 2**30:.1f} GiB"
-        )
-
-
 @dataclass
 class TrainedModel:
     """A fitted pipeline with what is needed to reproduce and describe it."""
@@ -98,7 +67,6 @@ class TrainedModel:
     def save(self, path: str) -> None:
         """Store stages, fitted constants and the split cutoff under ``path``."""
         spark = SparkSession.getActiveSession()
-        _check_heap_for_save(spark, self.model)
         self.model.write().overwrite().save(f"{path}/pipeline")
         meta = {
             "model_key": self.model_key,
@@ -114,7 +82,7 @@ class TrainedModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> TrainedModel:
-        model = PipelineModel.load(f"{path}/pipeline")
+        model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         pre = FittedPreprocessing(**json.loads(meta["preprocessing"]))
         return TrainedModel(
@@ -128,12 +96,19 @@ class TrainedModel:
         )
 
 
-def _fit(train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None) -> TrainedModel:
-    """Fit preprocessing on ``train``, then the classifier built for its size."""
+def bounded_rows(train: DataFrame, most: int) -> DataFrame:
+    """``most`` examples at most, chosen by a hash of their key: the same ones under any partitioning."""
+    return train.orderBy(F.xxhash64(*KEY), *KEY).limit(most)
+
+
+def _fit(
+    train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None, max_rows: int | None = None
+) -> TrainedModel:
+    """Fit preprocessing on ``train``, then the classifier built for its size, on ``max_rows`` examples at most."""
     counts = label_counts(train)
     pre = fit_preprocessing(train)
     stages = [pre.transformer(), pre.assembler()]
-    prepared = with_class_weight(train, counts)
+    prepared = with_class_weight(train if max_rows is None else bounded_rows(train, max_rows), counts)
     for st in stages:
         prepared = st.transform(prepared)
     classifier = make_classifier(sum(counts.values()))
@@ -197,12 +172,18 @@ def fit_forest(
     num_trees: int = 400,
     max_depth: int = 30,
     seed: int = 42,
-    max_bins: int = 32,
+    max_bins: int = 128,
     cutoff_day: float | None = None,
+    max_rows: int = 10_000,
 ) -> TrainedModel:
     """Class-balanced random forest of Gini trees on bootstrap samples, trying
     √p features per split. Spark caps depth at 30, which stands for unlimited.
 
+    Unpruned trees hold about one node per training row, and the driver keeps
+    them all. ``max_rows`` bounds the examples that the trees learn from, and so
+    the model, whatever the size of the table; class weights and preprocessing
+    come from the whole training side.
+
     Deep trees are grown level by level in node groups; caching each row's
     node id between levels (checkpointed every ten levels into the shared
     folder) saves recomputing it from the root at every level, several times
@@ -224,7 +205,7 @@ def fit_forest(
         checkpointInterval=10,
         maxMemoryInMB=256,
     )
-    return _fit(train, lambda n: rf, "rf", cutoff_day)
+    return _fit(train, lambda n: rf, "rf", cutoff_day, max_rows)
 
 
 def add_score(model: PipelineModel, examples: DataFrame, name: str = "p_fail") -> DataFrame:

@@ -95,7 +95,7 @@ _RAW_COLUMNS = (
     "violation_code, violation_description, critical_flag"
 )
 _DAY = (
-    "CASE WHEN regexp_full_match(inspection_date, '\\d{4}-\\d{2}-\\d{2}(T[\\s\\S]*)?') "
+    "CASE WHEN regexp_full_match(inspection_date, '\\d{4}-\\d{2}-\\d{2}(T\\d\\d:\\d\\d(:\\d\\d(\\.\\d+)?)?(Z|[+-]\\d\\d:?\\d\\d)?)?') "
     "THEN CAST(try_strptime(substr(inspection_date, 1, 10), '%Y-%m-%d') AS DATE) END"
 )
 

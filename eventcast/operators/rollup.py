@@ -131,7 +131,7 @@ _WS = (
 
 CLEAN_ROWS_CTE = rf"""clean AS (
   SELECT row_seq, camis,
-         CASE WHEN regexp_full_match(inspection_date, '\d{{4}}-\d{{2}}-\d{{2}}(T[\s\S]*)?')
+         CASE WHEN regexp_full_match(inspection_date, '\d{{4}}-\d{{2}}-\d{{2}}(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?')
               THEN CAST(try_strptime(substr(inspection_date, 1, 10), '%Y-%m-%d') AS DATE) END AS inspection_date,
          inspection_type,
          CASE WHEN g IN ('A', 'B', 'C') THEN g END AS grade,
@@ -162,7 +162,7 @@ EVENT_ROLLUP_SQL = f"WITH {CLEAN_ROWS_CTE},\n{EVENTS_CTE}\nSELECT * FROM events"
 
 EVENT_ROLLUP_SPARSE_SCHEMA_SQL = """WITH clean AS (
   SELECT row_seq, camis, inspection_type,
-         CASE WHEN regexp_full_match(inspection_date, '\\d{4}-\\d{2}-\\d{2}(T[\\s\\S]*)?')
+         CASE WHEN regexp_full_match(inspection_date, '\\d{4}-\\d{2}-\\d{2}(T\\d\\d:\\d\\d(:\\d\\d(\\.\\d+)?)?(Z|[+-]\\d\\d:?\\d\\d)?)?')
               THEN CAST(try_strptime(substr(inspection_date, 1, 10), '%Y-%m-%d') AS DATE) END AS inspection_date
   FROM inspection_rows
 )

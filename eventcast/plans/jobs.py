@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from eventcast.operators import baselines, history, metrics, models, rollup, split
 from eventcast.operators.features import check_feature_list
+from eventcast.operators.projection import raw_type_validation
 from eventcast.plans import queries as q
 from eventcast.session import run_dir
 from eventcast.sources import pages as page_source
+from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.snapshot import (
+    empty_snapshots,
+    read_snapshots,
     snapshot_manifest,
     table_fingerprint,
     write_manifests,
@@ -31,6 +35,8 @@ from eventcast.sources.snapshot import (
 from eventcast.spec import FEATURE_COLUMNS
 
 KEY = ["camis", "inspection_date_t"]
+#: Sources whose names start so are the numbered parts of the raw inspection log.
+LOG_PREFIX = "log-"
 
 
 # Stages -----------------------------------------------------------------
@@ -40,17 +46,39 @@ def fetch_snapshots_job(spark: SparkSession, pages: DataFrame, source_columns: D
     """Write every snapshot's latest complete run and its manifest.
 
     Returns the run table; snapshots whose runs are all incomplete are listed
-    by :func:`eventcast.sources.pages.snapshots_without_complete_run`, so a
+    by :func:`eventcast.sources.pages.snapshots_to_refetch`, so a
     scheduler can start new runs for them.
     """
     runs = page_source.fetch_runs(pages, source_columns).persist()
     rows = page_source.snapshot_rows(pages, runs.where("winner"))
-    write_snapshots(rows, f"{out}/snapshots")
-    written = spark.read.parquet(f"{out}/snapshots")
+    columns = page_source.SNAPSHOT_COLUMNS
+    write_snapshots(rows.unionByName(empty_snapshots(runs, columns)), f"{out}/snapshots")
+    written = read_snapshots(spark, f"{out}/snapshots", columns)
     write_manifests(snapshot_manifest(written, runs, source_columns), f"{out}/manifests")
     return runs
 
 
+def fetch_log_job(spark: SparkSession, responses: DataFrame, source_columns: DataFrame, out: str) -> DataFrame:
+    """Read the numbered parts of the raw log and write them as one table, in order.
+
+    A part that can't be read completely stops the job with its reason.
+    """
+    parts = responses.where(F.col("source_name").startswith(LOG_PREFIX))
+    failed = source_reads(parts, source_columns).where("failure IS NOT NULL").first()
+    if failed:
+        raise RuntimeError(f"source {failed['source_name']!r} was not read: {failed['failure']}")
+    number = F.regexp_extract("source_name", r"([0-9]+)$", 1).cast("bigint")
+    rows = paged_rows(parts, source_columns).withColumn("row_seq", F.shiftleft(number, 40) + F.col("row_seq"))
+    write_table(rows.drop("source_name"), out)
+    return spark.read.parquet(out)
+
+
+def quarantine_job(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write every value that is missing or unreadable to a quarantine table."""
+    write_table(raw_type_validation(raw), out)
+    return spark.read.parquet(out)
+
+
 def build_examples_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Raw snapshot → events → history and labels → example table (overwrite)."""
     raw = spark.read.parquet(raw_path)
@@ -268,25 +296,43 @@ def table_fingerprint_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_manifest_query(spark: SparkSession, folder: str) -> DataFrame:
-    pages = q.table(spark, folder, "fetch_pages")
-    cols = q.table(spark, folder, "source_columns")
-    runs = page_source.fetch_runs(pages, cols)
-    rows = page_source.snapshot_rows(pages, runs.where("winner"))
-    return snapshot_manifest(rows, runs, cols)
+    """The manifest written beside each snapshot, read back from its JSON file."""
+    work = run_dir(spark, "manifests")
+    fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), q.table(spark, folder, "source_columns"), work)
+    form = "snapshot_name string, dataset_id string, fetch_id string, since_date date, rows bigint, columns array<string>, written_at timestamp"
+    return spark.read.schema(form).json(f"{work}/manifests")
+
+
+def fetch_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw inspection rows of each snapshot's latest complete fetch run, as written."""
+    work = run_dir(spark, "snapshots")
+    fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), q.table(spark, folder, "source_columns"), work)
+    return read_snapshots(spark, f"{work}/snapshots", page_source.SNAPSHOT_COLUMNS)
+
+
+def raw_type_validation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table: raw values missing where required or unreadable as their type."""
+    return quarantine_job(spark, q.raw_rows(spark, folder), f"{run_dir(spark, 'quarantine')}/values")
 
 
 def end_to_end_run_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch snapshots, build examples, train both models, evaluate and compare.
 
-    Returns the comparison table. Each stage reads the files the previous
-    stage wrote; the examples are built from the folder's raw inspection
-    table, which is the snapshot the models learn from.
+    Returns the comparison table. The raw log is read from its paged source, and
+    each later stage reads only what the one before wrote.
     """
-    work = run_dir(spark, "end-to-end")
-    fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), q.table(spark, folder, "source_columns"), f"{work}/fetch")
-    examples = _examples_table(spark, folder, work)
+    return end_to_end_run(spark, folder, run_dir(spark, "end-to-end"), q.FOREST_TREES)
+
+
+def end_to_end_run(spark: SparkSession, folder: str, work: str, num_trees: int) -> DataFrame:
+    """The full run with its files under ``work``."""
+    columns = q.table(spark, folder, "source_columns")
+    fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), columns, f"{work}/fetch")
+    fetch_log_job(spark, q.table(spark, folder, "source_responses"), columns, f"{work}/fetch/log")
+    examples = f"{work}/examples"
+    build_examples_job(spark, f"{work}/fetch/log", examples)
     train_logistic_job(spark, examples, f"{work}/logreg")
-    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES, max_depth=q.FOREST_DEPTH)
+    train_forest_job(spark, examples, f"{work}/rf", num_trees=num_trees, max_depth=q.FOREST_DEPTH)
     evaluate_model_job(spark, examples, f"{work}/logreg", f"{work}/eval-logreg", 0.5, [0.5, 0.7])
     evaluate_model_job(spark, examples, f"{work}/rf", f"{work}/eval-rf", 0.5, [0.5, 0.7])
     return compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventcast.operators import baselines, features, history, metrics, models, projection, rollup, split
 from eventcast.sources import pages as page_source
+from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.schema_check import source_schema_check
 
 TEST_FRACTION = 0.2
@@ -79,14 +80,20 @@ def fetch_run_status_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refetch_snapshots_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots left without a complete run, with the run to restart."""
+    """Snapshots whose latest run is not complete, with the run to restart."""
     runs = page_source.fetch_runs(table(spark, folder, "fetch_pages"), table(spark, folder, "source_columns"))
-    return page_source.snapshots_without_complete_run(runs)
+    return page_source.snapshots_to_refetch(runs)
 
 
-def fetch_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw inspection rows of each snapshot's latest complete fetch run."""
-    return page_source.fetch_snapshot(table(spark, folder, "fetch_pages"), table(spark, folder, "source_columns"))
+def paged_fetch_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of each live source that could be read to its end."""
+    return paged_rows(table(spark, folder, "source_responses"), table(spark, folder, "source_columns"))
+
+
+def paged_fetch_failures_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Live sources that gave no rows, and why."""
+    reads = source_reads(table(spark, folder, "source_responses"), table(spark, folder, "source_columns"))
+    return reads.where("failure IS NOT NULL").select("source_name", "dataset_id", "failure")
 
 
 def source_projection_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +106,6 @@ def lookback_filter_query(spark: SparkSession, folder: str) -> DataFrame:
     return projection.lookback_filter(raw_rows(spark, folder), LOOKBACK_AS_OF, LOOKBACK_YEARS)
 
 
-def raw_type_validation_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw values missing where required or unreadable as their type, one row
-    per failed check, for quarantine."""
-    return projection.raw_type_validation(raw_rows(spark, folder))
-
-
 # Events and history -----------------------------------------------------
 
 
@@ -280,9 +281,8 @@ def calibration_table_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_pr_auc_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking quality of each baseline's scores: ROC AUC and average precision."""
-    wide = baseline_score_table(spark, folder)
-    long = wide.unpivot(KEY + ["y_t1"], BASELINE_KEYS, "predictor", "p_fail")
-    return metrics.ranking_quality(long)
+    scores = metrics.score_counts(baseline_score_table(spark, folder), BASELINE_KEYS)
+    return metrics.ranking_quality(scores, predictors=BASELINE_KEYS)
 
 
 def baseline_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,8 +294,8 @@ def baseline_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_sweep_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested threshold list, validated and swept for its baseline."""
-    long = baseline_score_table(spark, folder).unpivot(KEY + ["y_t1"], BASELINE_KEYS, "predictor", "p_fail")
-    return metrics.sweep_requests(long, table(spark, folder, "threshold_lists"), BASELINE_KEYS)
+    scores = metrics.score_counts(baseline_score_table(spark, folder), BASELINE_KEYS)
+    return metrics.sweep_requests(scores, table(spark, folder, "threshold_lists"), BASELINE_KEYS)
 
 
 # Features and models ----------------------------------------------------

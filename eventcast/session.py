@@ -14,21 +14,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    It is read from ``spark.checkpoint.dir``. Only a local session without one
-    gets a fresh temporary folder; on a cluster the setting is required.
+    It is read from ``spark.checkpoint.dir``, which every session must set;
+    :func:`local_session` does.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not configured:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder every executor can reach; "
             "jobs keep intermediate tables and checkpoints there"
         )
-    local = tempfile.mkdtemp(prefix="eventcast-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return configured.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -36,8 +31,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "eventcast", cores: str = "*") -> SparkSession:
-    """A local session configured like the cluster jobs expect."""
+def local_session(app: str = "eventcast", cores: str = "*", folder: str | None = None) -> SparkSession:
+    """A local session configured like the cluster jobs expect.
+
+    Intermediate tables go to ``folder``, or to a new temporary one.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -45,5 +43,6 @@ def local_session(app: str = "eventcast", cores: str = "*") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(CHECKPOINT_KEY, folder or tempfile.mkdtemp(prefix="eventcast-"))
         .getOrCreate()
     )

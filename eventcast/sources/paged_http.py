@@ -1,25 +1,16 @@
-"""A Spark data source that reads a paged JSON API on the executors.
-
-The source answers SoQL-style requests: ``$select`` the wanted columns,
-``$where`` the date is on or after a look-back bound, ``$order`` by date and a
-unique tie-break column (so pages never overlap or skip rows), and ``$limit`` /
-``$offset`` for paging. The driver asks once for the row count and plans one
-page per ``page_size`` rows; pages are dealt round-robin to at most
-``max_concurrency`` input partitions, which caps the number of requests in
-flight. Each task fetches its pages in order with retries and backoff, and a
-body that is not a JSON array fails the task, so a partial read never passes
-for a complete one.
-
-``row_seq`` is the page offset plus the record's place in the page, so the row
-order of the source survives the parallel read.
-
-Register once per session and read::
-
-    spark.dataSource.register(PagedJsonSource)
-    spark.read.format("pagedjson").options(url=..., columns="camis,inspection_date", since="2023-01-01").load()
-
-Recorded pages can be replayed with ``page_url`` (a template with ``{offset}``
-and ``{limit}``, e.g. ``file:///data/pages/page-{offset}.json``) and ``rows``.
+"""A Spark data source that requests the pages of a JSON API on the executors.
+
+The source sends SoQL-style requests: ``$select`` the wanted columns, ``$where``
+the date is on or after a look-back bound, ``$order`` by date and a unique
+tie-break column (so pages never overlap or skip rows), and ``$limit`` /
+``$offset`` for paging. Pages are dealt in turn to ``max_concurrency`` tasks,
+which bounds the requests in flight; each task goes on until its pages end, so
+no row count is needed and a source that grows meanwhile is still read to its
+end. Every response becomes a row, temporary failures included, and
+:mod:`eventcast.sources.live` decides whether they add up to a complete read.
+
+``page_url`` (a template with ``{offset}`` and ``{limit}``) replaces the query
+string, e.g. to read pages that lie in files.
 """
 
 from __future__ import annotations
@@ -29,6 +20,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -38,9 +30,10 @@ RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 @dataclass(frozen=True)
 class PagePlan(InputPartition):
-    """Offsets one task fetches, in order."""
+    """One task's first page, and the number of tasks."""
 
-    offsets: tuple[int, ...]
+    first: int
+    step: int
 
 
 def page_params(
@@ -58,21 +51,24 @@ def page_params(
     return params
 
 
-def _get_json(url: str, headers: dict[str, str], timeout: float, retries: int, backoff: float):
-    attempt = 0
-    while True:
-        try:
-            req = urllib.request.Request(url, headers=headers)
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return json.loads(resp.read().decode("utf-8"))
-        except urllib.error.HTTPError as err:
-            if err.code not in RETRY_STATUSES or attempt >= retries:
-                raise
-        except urllib.error.URLError:
-            if attempt >= retries:
-                raise
-        time.sleep(backoff * (2**attempt))
-        attempt += 1
+def request(url: str, headers: dict[str, str], timeout: float) -> tuple[int, str]:
+    """Status and body of one request; an unreachable address has status 503."""
+    try:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as resp:
+            return resp.status or 200, resp.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", "replace")
+    except (urllib.error.URLError, TimeoutError) as err:
+        return 503, str(err)
+
+
+def page_size_of(status: int, body: str) -> int | None:
+    """Number of records of a page, or None if the response is none."""
+    try:
+        records = json.loads(body) if status == 200 else None
+    except ValueError:
+        return None
+    return len(records) if isinstance(records, list) else None
 
 
 class _Options:
@@ -82,12 +78,12 @@ class _Options:
         self.columns = [c.strip() for c in options.get("columns", "").split(",") if c.strip()]
         if not self.columns:
             raise ValueError("option 'columns' must name at least one column")
+        self.dataset_id = options.get("dataset_id", "")
         self.date_column = options.get("date_column", "inspection_date")
         self.since = options.get("since")
         self.order_by = options.get("order_by", ":id")
         self.page_size = int(options.get("page_size", "50000"))
         self.max_concurrency = int(options.get("max_concurrency", "8"))
-        self.rows = int(options["rows"]) if "rows" in options else None
         self.timeout = float(options.get("timeout", "60"))
         self.retries = int(options.get("retries", "5"))
         self.backoff = float(options.get("backoff", "0.5"))
@@ -101,51 +97,42 @@ class _Options:
         params = page_params(self.columns, self.date_column, self.since, self.order_by, self.page_size, offset)
         return f"{self.url}?{urllib.parse.urlencode(params)}"
 
-    def count_rows(self) -> int:
-        if self.rows is not None:
-            return self.rows
-        params = {"$select": "count(*) AS n"}
-        if self.since:
-            params["$where"] = f"{self.date_column} >= '{self.since}'"
-        body = _get_json(
-            f"{self.url}?{urllib.parse.urlencode(params)}", self.headers, self.timeout, self.retries, self.backoff
-        )
-        return int(body[0]["n"])
-
 
 class PagedJsonReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.opts = _Options(options)
 
-    def partitions(self):
-        n = self.opts.count_rows()
-        size = self.opts.page_size
-        # One more page than the count needs: it must come back short, which
-        # proves the end was reached even if rows were added meanwhile.
-        offsets = [i * size for i in range(n // size + 1)]
-        k = max(1, min(self.opts.max_concurrency, len(offsets)))
-        return [PagePlan(tuple(offsets[i::k])) for i in range(k)]
-
-    def read(self, partition: PagePlan):
-        o = self.opts
-        for offset in partition.offsets:
-            body = _get_json(o.page_url_for(offset), o.headers, o.timeout, o.retries, o.backoff)
-            if not isinstance(body, list):
-                raise ValueError(f"page at offset {offset} is not a JSON array: {str(body)[:200]}")
-            for pos, rec in enumerate(body):
-                yield (offset + pos, *[None if rec.get(c) is None else str(rec.get(c)) for c in o.columns])
+    def partitions(self) -> list[PagePlan]:
+        tasks = max(1, self.opts.max_concurrency)
+        return [PagePlan(i, tasks) for i in range(tasks)]
+
+    def read(self, partition: PagePlan) -> Iterator[tuple]:
+        o, page = self.opts, partition.first
+        records: int | None = o.page_size
+        while records is not None and records >= o.page_size:
+            offset = page * o.page_size
+            for attempt in range(o.retries + 1):
+                status, body = request(o.page_url_for(offset), o.headers, o.timeout)
+                yield page * (o.retries + 1) + attempt, o.url or o.page_url, o.dataset_id, offset, o.page_size, status, body
+                if status not in RETRY_STATUSES:
+                    break
+                time.sleep(o.backoff * 2**attempt if attempt < o.retries else 0)
+            records = page_size_of(status, body)
+            page += partition.step
 
 
 class PagedJsonSource(DataSource):
-    """``spark.read.format("pagedjson")``: rows of a paged JSON API, all text."""
+    """``spark.read.format("pagedjson")``: every response of a paged JSON API."""
 
     @classmethod
     def name(cls) -> str:
         return "pagedjson"
 
     def schema(self) -> str:
-        cols = _Options(self.options).columns
-        return ", ".join(["row_seq bigint", *[f"`{c}` string" for c in cols]])
+        return (
+            "response_id bigint, source_name string, dataset_id string, page_offset bigint, "
+            "page_limit int, http_status int, body string"
+        )
 
     def reader(self, schema) -> DataSourceReader:
         return PagedJsonReader(self.options)

@@ -35,6 +35,21 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
     )
 
 
+def empty_snapshots(runs: DataFrame, columns: list[str]) -> DataFrame:
+    """One row without a ``row_seq`` per winning run without records.
+
+    Writing it replaces the rows of an earlier run; :func:`read_snapshots`
+    leaves it out.
+    """
+    empty = runs.where("winner AND n_records = 0")
+    return empty.select(*[F.col(c) if c in ("snapshot_name", "fetch_id", "dataset_id") else F.lit(None).alias(c) for c in columns])
+
+
+def read_snapshots(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of all written snapshots."""
+    return spark.read.parquet(path).where("row_seq IS NOT NULL").select(*columns)
+
+
 def snapshot_manifest(
     snapshot_rows: DataFrame,
     runs: DataFrame,

@@ -103,8 +103,10 @@ def start_event_stream(
     """
     spark = raw_stream.sparkSession
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*EVENT_COLUMNS), f"{out}/events", batch_id)
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        # Written once; every later step reads the batch's file, so that the state is updated once.
+        write_batch(updates.select(*EVENT_COLUMNS), f"{out}/events", batch_id)
+        changed = read_log(spark, f"{out}/events", EVENT_SCHEMA, batch_id).where(F.col(BATCH) == batch_id).drop(BATCH)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             # Built from the previous snapshot, never from the one being written.
             snapshot = _events_as_of(spark, out, batch_id, _last_compaction(spark, out, batch_id - 1))

@@ -158,8 +158,9 @@ def test_typed_key_and_score_columns(spark):
     """Two visits of one business with a numeric key and numeric scores."""
     raw = spark.createDataFrame(
         [
-            (1, 1, "2024-01-01", "Cycle", "A", 5, "10F", "desc1", "Not Critical"),
-            (2, 1, "2024-02-01", "Cycle", "B", 20, "06C", "desc2", "Critical"),
+            (31, 907, "2022-11-30", "Reopening", "C", 41, "V7", "cold food held warm", "Critical"),
+            (32, 907, "2022-11-30", "Reopening", None, None, "V9", "no lamp cover", "Not Critical"),
+            (48, 907, "2023-06-09", "Routine", "A", 2, None, None, "Not Applicable"),
         ],
         "row_seq bigint, camis bigint, inspection_date string, inspection_type string, grade string, "
         "score bigint, violation_code string, violation_description string, critical_flag string",
@@ -167,7 +168,7 @@ def test_typed_key_and_score_columns(spark):
     rows = history.supervised_examples(rollup.event_rollup(raw)).collect()
     assert len(rows) == 1
     r = rows[0]
-    assert (r.camis, r.inspection_date_t, r.grade_t, r.score_t) == (1, D(2024, 1, 1), "A", 5.0)
-    assert (r.n_violations_t, r.n_critical_violations_t) == (1, 0)
+    assert (r.camis, r.inspection_date_t, r.grade_t, r.score_t) == (907, D(2022, 11, 30), "C", 41.0)
+    assert (r.n_violations_t, r.n_critical_violations_t) == (2, 1)
     assert r.prev_grade is None and r.score_t_mean_prev3 is None
-    assert (r.inspection_date_t1, r.grade_t1, r.y_t1) == (D(2024, 2, 1), "B", 1)
+    assert (r.inspection_date_t1, r.grade_t1, r.y_t1) == (D(2023, 6, 9), "A", 0)

@@ -12,10 +12,13 @@ import pandas as pd
 import pytest
 
 from eventcast.operators import projection
+from eventcast.plans import jobs
 from eventcast.plans import queries as q
 from eventcast.sources import pages as page_source
 from eventcast.sources.schema_check import SchemaError, require_columns
-from eventcast.sources.snapshot import snapshot_manifest, table_fingerprint, write_snapshots
+from eventcast.sources.live import fetch_live
+from eventcast.sources.paged_http import page_params
+from eventcast.sources.snapshot import read_snapshots, snapshot_manifest, table_fingerprint, write_snapshots
 from eventcast.session import run_dir
 
 WANTED = [
@@ -78,7 +81,7 @@ def _expected_runs(folder):
 
 
 def _day(text):
-    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}(T.*)?", text, flags=re.S):
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?", text):
         return None
     try:
         return dt.date.fromisoformat(text[:10])
@@ -104,7 +107,7 @@ def test_run_status_and_snapshot_rows(spark, request, folder):
                 expected.append(
                     (snap, fid, int(offset) + i, _day(rec.get("inspection_date")), rec.get("camis"), rec.get("grade"))
                 )
-    rows = q.fetch_snapshot_query(spark, path).select(
+    rows = jobs.fetch_snapshot_query(spark, path).select(
         "snapshot_name", "fetch_id", "row_seq", "inspection_date", "camis", "grade"
     ).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
@@ -161,7 +164,7 @@ def test_lookback_and_projection(spark, odd_dir):
 
 def test_raw_type_validation(spark, odd_dir):
     raw = pd.read_parquet(os.path.join(odd_dir, "inspection_rows.parquet"))
-    got = {(r.row_seq, r.column_name, r.problem) for r in q.raw_type_validation_query(spark, odd_dir).collect()}
+    got = {(r.row_seq, r.column_name, r.problem) for r in jobs.raw_type_validation_query(spark, odd_dir).collect()}
     missing_key = {s for s, c in zip(raw["row_seq"], raw["camis"]) if c is None}
     assert {s for s, c, p in got if p == "missing_key"} == missing_key
     bad_dates = {s for s, d in zip(raw["row_seq"], raw["inspection_date"]) if d is not None and _day(d) is None}
@@ -172,54 +175,113 @@ def test_raw_type_validation(spark, odd_dir):
     assert {s for s, c, p in got if p == "bad_grade"} == bad_grades
 
 
-def test_paged_source_replays_recorded_pages(spark, tmp_path):
-    from eventcast.sources.paged_http import PagedJsonSource, page_params
+def _replayed(responses: pd.DataFrame, cols: pd.DataFrame) -> dict[str, list | None]:
+    """Each source's records by asking page after page, or None where the read fails."""
+    out = {}
+    for name, r in responses.sort_values("response_id").groupby("source_name"):
+        out[name] = None
+        fields = set(cols[cols.dataset_id == r.dataset_id.iloc[0]].field_name)
+        limit = int(r.page_limit.iloc[0])
+        if r.dataset_id.nunique() > 1 or r.page_limit.nunique() > 1 or limit <= 0 or not {"camis", "inspection_date"} <= fields:
+            continue
+        pages, records, offset = dict(list(r.groupby("page_offset"))), [], 0
+        while True:
+            tries = pages.get(offset, r[:0])[["http_status", "body"]].values.tolist()[:6]
+            answer = next((t for t in tries if t[0] not in (429, 500, 502, 503, 504)), (0, ""))
+            try:
+                body = json.loads(answer[1]) if answer[0] == 200 else None
+            except ValueError:
+                body = None
+            if not isinstance(body, list) or len(body) > limit:
+                break
+            records += body
+            if len(body) < limit:
+                out[name] = records
+                break
+            offset += limit
+    return out
 
-    # Made-up recorded pages: two records a page, a missing key, a number and
-    # a repeated record; the third page is the short one that ends the read.
-    pages = {
-        0: [{"camis": "1", "inspection_date": "2024-01-02T00:00:00.000"}, {"camis": "2", "score": 7}],
-        2: [{"camis": "2", "score": 7}, {"inspection_date": "2024-01-03"}],
-        4: [{"camis": "3", "grade": " b "}],
-    }
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_live_sources_give_all_records_or_none(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    tables = (pd.read_parquet(os.path.join(path, f"{t}.parquet")) for t in ("source_responses", "source_columns"))
+    expected = _replayed(*tables)
+    got = {}
+    for r in q.paged_fetch_query(spark, path).orderBy("source_name", "row_seq").collect():
+        got.setdefault(r.source_name, []).append((r.row_seq, r.camis, r.grade, r.inspection_date))
+    for name, records in expected.items():
+        rows = [(i, x.get("camis"), x.get("grade"), _day(x.get("inspection_date"))) for i, x in enumerate(records or [])]
+        assert got.get(name, []) == rows, name
+    failures = {r.source_name for r in q.paged_fetch_failures_query(spark, path).collect()}
+    assert failures == {name for name, records in expected.items() if records is None}
+
+
+COLUMNS = [("d1", "camis"), ("d1", "inspection_date"), ("d1", "grade"), ("d2", "camis")]
+
+
+def _live(spark, tmp_path, pages: dict[int, object], dataset: str = "d1"):
     for offset, body in pages.items():
         (tmp_path / f"page-{offset}.json").write_text(json.dumps(body))
-    spark.dataSource.register(PagedJsonSource)
-    df = (
-        spark.read.format("pagedjson")
-        .option("page_url", f"file://{tmp_path}/page-{{offset}}.json")
-        .option("rows", "5")
-        .option("page_size", "2")
-        .option("max_concurrency", "2")
-        .option("columns", "camis,inspection_date,grade,score")
-        .load()
-    )
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == [
-        (0, "1", "2024-01-02T00:00:00.000", None, None),
-        (1, "2", None, None, "7"),
-        (2, "2", None, None, "7"),
-        (3, None, "2024-01-03", None, None),
-        (4, "3", None, " b ", None),
-    ]
-    p = page_params(["camis", "inspection_date"], "inspection_date", "2023-01-01", ":id", 123, 0)
-    assert p["$limit"] == "123" and p["$offset"] == "0"
-    assert "inspection_date >= '2023-01-01'" == p["$where"]
-
-
-def test_paged_source_rejects_an_error_page(spark, tmp_path):
-    from eventcast.sources.paged_http import PagedJsonSource
-
-    # A made-up error object where a page of records should be.
-    (tmp_path / "page-0.json").write_text(json.dumps({"error": True, "message": "query timed out"}))
-    spark.dataSource.register(PagedJsonSource)
-    df = (
-        spark.read.format("pagedjson")
-        .option("page_url", f"file://{tmp_path}/page-{{offset}}.json")
-        .option("rows", "1")
-        .option("page_size", "5")
-        .option("columns", "camis")
-        .load()
-    )
-    with pytest.raises(Exception, match="not a JSON array"):
-        df.collect()
+    columns = spark.createDataFrame(COLUMNS, "dataset_id string, field_name string")
+    options = {"page_url": f"file://{tmp_path}/page-{{offset}}.json", "page_size": "2", "max_concurrency": "2", "retries": "0"}
+    return fetch_live(spark, dataset, columns, f"{tmp_path}/out", **options)
+
+
+# Made-up pages of two records each.
+FULL = [{"camis": "1", "inspection_date": "2024-05-06T00:00:00.000"}, {"camis": "2", "grade": " b "}]
+
+
+def test_live_read_goes_on_while_pages_are_full(spark, tmp_path):
+    rows = _live(spark, tmp_path, {0: FULL, 2: FULL, 4: FULL, 6: [], 8: FULL}).orderBy("row_seq").collect()
+    assert [(r.row_seq, r.camis) for r in rows] == [(i, str(1 + i % 2)) for i in range(6)]
+    assert (rows[0].inspection_date, rows[1].grade) == (dt.date(2024, 5, 6), " b ")
+
+
+@pytest.mark.parametrize(
+    "pages, reason",
+    [
+        ({0: FULL, 2: {"error": True}, 4: []}, "before the last"),
+        ({0: FULL * 2, 2: []}, "before the last"),
+        ({0: FULL, 2: FULL}, "no page ends"),
+    ],
+)
+def test_incomplete_live_reads_fail(spark, tmp_path, pages, reason):
+    with pytest.raises(RuntimeError, match=reason):
+        _live(spark, tmp_path, pages)
+
+
+def test_live_read_checks_columns_first(spark, tmp_path):
+    with pytest.raises(SchemaError, match="inspection_date"):
+        _live(spark, tmp_path, {}, "d2")
+    assert not (tmp_path / "out").exists()
+
+
+def test_page_request_names_columns_bound_and_order():
+    got = page_params(["grade", "camis"], "seen_on", "2019-07-15", "row_no", 40, 120)
+    assert got == {
+        "$select": "grade, camis", "$where": "seen_on >= '2019-07-15'", "$order": "seen_on ASC, row_no ASC", "$limit": "40", "$offset": "120",
+    }
+    assert "$where" not in page_params(["grade"], "seen_on", None, "row_no", 40, 0)
+
+
+PAGE = "page_id bigint, fetch_id string, snapshot_name string, dataset_id string, since_date string, page_offset bigint, page_limit int, http_status int, fetched_at timestamp, body string"
+
+
+def _page(number: int, run: str, snapshot: str, status: int, body: object, limit: int = 2) -> tuple:
+    return (number, run, snapshot, "d1", "2024-01-01", 0, limit, status, dt.datetime(2025, 1, number), json.dumps(body))
+
+
+def test_newer_runs_replace_rows_and_ask_for_a_new_fetch(spark, tmp_path):
+    columns = spark.createDataFrame(COLUMNS, "dataset_id string, field_name string")
+    # Made-up runs: the first leaves a row in both snapshots; later runs are empty, broken, or have a page size of 0.
+    first = [_page(1, "r1", "a", 200, FULL[:1]), _page(2, "r2", "b", 200, FULL[:1])]
+    later = [*first, _page(3, "r3", "a", 200, []), _page(4, "r4", "b", 503, {}), _page(5, "r5", "c", 200, [], 0)]
+    for pages in (first, later):
+        runs = jobs.fetch_snapshots_job(spark, spark.createDataFrame(pages, PAGE), columns, str(tmp_path))
+    rows = read_snapshots(spark, f"{tmp_path}/snapshots", page_source.SNAPSHOT_COLUMNS).collect()
+    assert [(r.snapshot_name, r.fetch_id) for r in rows] == [("b", "r2")]
+    manifest = {r.snapshot_name: (r.fetch_id, r.rows) for r in spark.read.json(f"{tmp_path}/manifests").collect()}
+    assert manifest == {"a": ("r3", 0), "b": ("r2", 1)}
+    again = {r.snapshot_name: r.latest_status for r in page_source.snapshots_to_refetch(runs).collect()}
+    assert again == {"b": "stopped", "c": "cut_off"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventcast.operators import features, history, rollup, split
 from eventcast.plans import jobs
 from eventcast.plans import queries as q
-from eventcast.session import run_dir
+from eventcast.session import run_dir, shared_dir
 
 
 def _rows(df):
@@ -104,3 +104,22 @@ def test_comparison_scores_both_models_in_one_pass(spark, request, folder):
     rows = {(r.model, r.threshold): r for r in table.collect()}
     assert set(rows) == {("logreg", 0.5), ("logreg", 0.7), ("rf", 0.5), ("rf", 0.7)}
     assert rows[("logreg", 0.5)].recall_fail >= rows[("logreg", 0.7)].recall_fail
+
+
+def test_full_run_goes_through_its_own_files(spark, small_dir, monkeypatch):
+    work = run_dir(spark, "full-run-test")
+    monkeypatch.setattr(q, "raw_rows", None)
+    got = jobs.end_to_end_run(spark, small_dir, work, num_trees=4).collect()
+    assert {(r.model, r.threshold) for r in got} == {(m, t) for m in ("logreg", "rf") for t in (0.5, 0.7)}
+    raw = spark.read.parquet(f"{small_dir}/inspection_rows.parquet")
+    expected = history.supervised_examples(rollup.event_rollup(raw))
+    assert _rows(spark.read.parquet(f"{work}/examples")) == _rows(expected)
+
+
+def test_a_session_without_shared_folder_is_refused():
+    class Session:
+        conf = {}
+        sparkContext = type("Context", (), {"getCheckpointDir": staticmethod(lambda: None)})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Session())

@@ -106,11 +106,11 @@ def test_calibration_bins(scored):
 
 def test_persistence_falls_back_one_event(spark):
     df = spark.createDataFrame(
-        [("a", "A", "A"), ("b", "B", "A"), ("c", "A", "A"), ("d", "C", "A"), ("e", None, "B"), ("f", None, None)],
+        [("p", None, "C"), ("q", "C", None), ("r", "A", "C"), ("s", None, "A"), ("t", "B", "B"), ("u", None, None), ("v", "A", None)],
         "camis string, grade_t string, prev_grade string",
     )
     got = [r.p for r in df.select(baselines.persistence_p_fail().alias("p")).collect()]
-    assert got == [0.0, 1.0, 0.0, 1.0, 1.0, 0.0]
+    assert got == [1.0, 1.0, 0.0, 0.0, 1.0, 0.0, 0.0]
 
 
 def test_conditional_rate_falls_back_to_overall(spark):
@@ -130,3 +130,9 @@ def test_conditional_rate_falls_back_to_overall(spark):
     empty = baselines.conditional_rates(train.where("false"))
     overall = [r for r in empty.collect() if r.kind == "overall"][0]
     assert overall.fail_rate == 0.0 and overall.n_train == 0
+
+
+def test_ranking_quality_of_an_empty_test_side_has_a_row_per_predictor(spark):
+    none = spark.createDataFrame([], "y_t1 int, a double, b double")
+    got = metrics.ranking_quality(metrics.score_counts(none, ["a", "b"]), predictors=["a", "b"]).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 0, 0, None, None), ("b", 0, 0, None, None)]
