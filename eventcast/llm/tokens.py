@@ -1,8 +1,9 @@
 """Token ids of whole texts through the ``tokenizers`` library, with a word cache.
 
-Byte-pair vocabularies split a text into words before they merge, so a word
-between two blanks always gets the same ids. The encoder cuts texts at blanks,
-asks the library once for each different word, and looks the rest up.
+Byte-pair vocabularies split a text into words before they merge, so a word gets
+the same ids wherever it stands. The encoder cuts texts where every such split
+does, asks the library once for each different piece, and looks the rest up by
+hash, for a whole batch of texts at a time.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from itertools import chain
 
 import numpy as np
 
-#: A run of Latin letters that no other letter or mark extends, or whatever else stands there.
-PART = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|.++)", re.S)
-MAX_CACHED = 1_000_000
+from eventcast.llm.words import BASE, BLOCK_BYTES, kept_powers, mix
+
+#: Pieces whose ids are kept, and slots of the table that finds them by hash.
+MAX_KEPT, SLOT_BITS = 1_500_000, 22
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -25,6 +28,23 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 text where a split is certain.
+
+    That is before an ASCII character, other than a letter, that follows a
+    letter, and before a blank or line break that follows a letter or other
+    visible ASCII character. Beyond ASCII, only Latin letters count as letters.
+    """
+    small = data | 32
+    letter = (small >= 97) & (small <= 122) & (data < 128)
+    latin = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    ends_letter = letter.copy()
+    ends_letter[1:] |= latin
+    visible = ends_letter | ((data > 32) & (data < 127))
+    blank = (data == 32) | (data == 10)
+    return np.flatnonzero((ends_letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (visible[:-1] & blank[1:])) + 1
+
+
 class CachedEncoder:
     """Encodes texts exactly as ``Tokenizer.encode`` does without special tokens, faster."""
 
@@ -49,44 +69,63 @@ class CachedEncoder:
         return [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.alphabet))]
 
     def _clear(self) -> None:
-        self.parts: dict[str, list[int]] = {}
-        self.codes: dict[str, int] = {}
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def _part(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            plain = self.by_word and part.lstrip(" ").isalpha() and max(part) <= "ÿ"
-            ids = self.parts[part] = self._word(part) if plain else self._ask(part)
-        return ids
-
-    def _learn(self, words: set[str]) -> None:
-        """Words with white space at an edge get no ids: it could join the blank beside it."""
-        sound = [w for w in words if w and w == w.strip()]
-        found = [[i for p in PART.findall(" " + w) for i in self._part(p)] for w in sound]
+        self.codes: dict[int, int] = {}
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [self._word(w) if self.by_word and LETTERS.fullmatch(w) else self._ask(w) for w in words]
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.codes |= dict.fromkeys(words, -1) | dict(zip(sound, range(len(self.starts) - 1, len(self.starts) - 1 + len(sound))))
+        self.codes.update(zip(hashes.tolist(), range(len(self.hashes), len(self.hashes) + len(words))))
+        self.hashes = np.concatenate([self.hashes, hashes])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
 
+    def _find(self, data: bytes, first: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece; new ones are learnt. Of pieces with one slot, the latest has it."""
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        if not len(self.hashes):
+            self._learn(hashes[:1], [data[first[0] : last[0]].decode("utf-8", "surrogatepass")])
+        code = self.slots[slot]
+        missed = np.flatnonzero(self.hashes[code] != hashes)
+        if len(missed):
+            different, one = np.unique(hashes[missed], return_index=True)
+            new = np.array([h not in self.codes for h in different.tolist()])
+            at = missed[one[new]]
+            self._learn(different[new], [data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(first[at].tolist(), last[at].tolist())])
+            known = np.array([self.codes[h] for h in different.tolist()], np.int32)
+            self.slots[(different >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = known
+            code[missed] = known[np.searchsorted(different, hashes[missed])]
+        return code
+
+    def _block(self, texts: list[bytes]) -> list[np.ndarray]:
+        joined = b"".join(texts)
+        bounds = np.cumsum([0, *map(len, texts)])
+        if not joined:
+            return [np.zeros(0, np.int32)] * len(texts)
+        data = np.frombuffer(joined, np.uint8)
+        edges = np.union1d(cuts(data), bounds)
+        first, last = edges[:-1], edges[1:]
+        # A piece's hash is the difference of two running sums, moved back to position 0.
+        total = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * kept_powers(BASE, len(data))))
+        hashes = mix((total[last] - total[first]) * kept_powers(pow(BASE, -1, 1 << 64), len(data))[first])
+        code = self._find(joined, first, last, hashes)
+        start, length = self.starts[code], self.starts[code + 1] - self.starts[code]
+        end = np.cumsum(length)
+        ids = self.ids[np.arange(end[-1]) + np.repeat(start - end + length, length)]
+        return np.split(ids, np.append(0, end)[np.searchsorted(first, bounds[1:-1])])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One int32 array of token ids per text."""
-        if len(self.codes) > MAX_CACHED:
+        if len(self.codes) > MAX_KEPT:
             self._clear()
-        words = [t.split(" ") for t in texts]
-        if new := set(chain.from_iterable(words)).difference(self.codes):
-            self._learn(new)
-        return [self._text(t, w) for t, w in zip(texts, words)]
-
-    def _text(self, text: str, words: list[str]) -> np.ndarray:
-        code = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        if code.min() < 0:
-            return np.array(self._ask(text), np.int32)
-        first = self.starts[code[1:]]
-        length = self.starts[code[1:] + 1] - first
-        end = np.cumsum(length)
-        at = np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + length, length)
-        return np.concatenate([np.array(self._ask(words[0]), np.int32), self.ids[at]])
+        raw, out, start, size = [t.encode("utf-8", "surrogatepass") for t in texts], [], 0, 0
+        for i, t in enumerate(raw):
+            if size + len(t) > BLOCK_BYTES and i > start:
+                out += self._block(raw[start:i])
+                start, size = i, 0
+            size += len(t)
+        return out + self._block(raw[start:]) if raw else []
 
 
 _encoders: dict[str, CachedEncoder] = {}

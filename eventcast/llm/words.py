@@ -27,7 +27,7 @@ def powers(of: int, n: int) -> np.ndarray:
 _powers: dict[int, np.ndarray] = {}
 
 
-def _kept_powers(of: int, n: int) -> np.ndarray:
+def kept_powers(of: int, n: int) -> np.ndarray:
     """The first ``n`` powers; those of ordinary blocks are kept for later calls."""
     if n > 2 * BLOCK_BYTES:
         return powers(of, n)
@@ -42,8 +42,8 @@ def _block(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     first, last = edges[::2], edges[1::2]
     # A word's hash is the difference of two running sums, moved back to position 0.
-    total = np.cumsum(data * _kept_powers(BASE, len(data)))
-    hashes = (total[last - 1] - total[first - 1]) * _kept_powers(pow(BASE, -1, 1 << 64), len(data))[first]
+    total = np.cumsum(data * kept_powers(BASE, len(data)))
+    hashes = (total[last - 1] - total[first - 1]) * kept_powers(pow(BASE, -1, 1 << 64), len(data))[first]
     ends = np.cumsum([len(t) + 1 for t in texts])
     return mix(hashes), np.searchsorted(first, ends)
 
