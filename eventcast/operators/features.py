@@ -8,9 +8,9 @@ the sorted distinct training values; an unseen value encodes as all zeros.
 
 Statistics come from DataFrame aggregates — one pass for all medians, one for
 all deviations, one (feature, value) count for all categories — and only the
-fitted constants reach the driver. They are frozen into a ``SQLTransformer``
-statement, so the preprocessing is saved and loaded with the classifier as one
-``PipelineModel`` and runs as generated code, never as Python.
+fitted constants reach the driver. They are frozen into persistable stages, so
+the preprocessing is saved and loaded with the classifier as one
+``PipelineModel`` and never runs as Python.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventcast.operators.baselines import split_with
 from eventcast.spec import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES
 
 KEY = ["camis", "inspection_date_t"]
-SLOT_PREFIX = "slot_"
+NUMBER_PREFIX, VALUE_PREFIX, FOUND_PREFIX, SLOT_PREFIX = "number_", "value_", "found_", "slot_"
 
 
 def check_feature_list(columns: Sequence[str], entity: str = "camis") -> list[str]:
@@ -200,37 +201,66 @@ class FittedPreprocessing:
             names += [f"{c}=<null>" if v is None else f"{c}={v}" for v in self.categories[c]]
         return names
 
-    def slot_sql(self) -> list[str]:
-        """One SQL expression per vector slot."""
-        out = []
-        for c in self.kept_numeric:
+    @property
+    def used_categories(self) -> list[str]:
+        return [c for c in self.categorical if self.categories[c]]
+
+    def number_columns(self) -> list[str]:
+        return [f"{NUMBER_PREFIX}{c}" for c in self.kept_numeric]
+
+    def slot_columns(self) -> dict[str, int]:
+        """The column with each category's slot number, and its number of slots; an unseen value has that number."""
+        return {f"{SLOT_PREFIX}{c}": len(self.categories[c]) for c in self.used_categories}
+
+    def stages(self) -> list[Transformer]:
+        """Persistable stages that add the scaled numbers and each category's slot.
+
+        Slots are looked up by hash, however many there are. Category values
+        carry a mark in front, so that a missing one can have a slot of its own.
+        """
+        added = []
+        for c, name in zip(self.kept_numeric, self.number_columns()):
             filled = f"coalesce(CAST(`{c}` AS DOUBLE), {sql_double(self.medians[c])})"
-            out.append(f"{filled} / {sql_double(self.scales[c])}")
-        for c in self.categorical:
-            mode = self.modes.get(c)
-            value = f"CAST(`{c}` AS STRING)"
-            if not self.null_category and mode is not None:
-                value = f"coalesce({value}, {sql_string(mode)})"
-            for v in self.categories[c]:
-                test = f"{value} IS NULL" if v is None else f"{value} = {sql_string(v)}"
-                out.append(f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END")
-        return out
-
-    def slot_columns(self) -> list[str]:
-        return [f"{SLOT_PREFIX}{i}" for i in range(len(self.slot_sql()))]
-
-    def transformer(self) -> SQLTransformer:
-        """A persistable stage adding one double column per slot."""
-        exprs = ", ".join(f"{e} AS {n}" for e, n in zip(self.slot_sql(), self.slot_columns()))
-        return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
-
-    def assembler(self, output: str = "features") -> VectorAssembler:
-        return VectorAssembler(inputCols=self.slot_columns(), outputCol=output)
+            added.append(f"{filled} / {sql_double(self.scales[c])} AS `{name}`")
+        for c in self.used_categories:
+            fill = None if self.null_category else self.modes.get(c)
+            value = f"CAST(`{c}` AS STRING)" if fill is None else f"coalesce(CAST(`{c}` AS STRING), {sql_string(fill)})"
+            added.append(f"coalesce(concat('=', {value}), '') AS `{VALUE_PREFIX}{c}`")
+        fill = SQLTransformer(statement=", ".join(["SELECT *", *added]) + " FROM __THIS__")
+        if not self.used_categories:
+            return [fill]
+        labels = [["" if v is None else f"={v}" for v in self.categories[c]] for c in self.used_categories]
+        found = [f"{FOUND_PREFIX}{c}" for c in self.used_categories]
+        lookup = StringIndexerModel.from_arrays_of_labels(
+            labels, [f"{VALUE_PREFIX}{c}" for c in self.used_categories], found, handleInvalid="keep"
+        )
+        # The sum leaves the labels, which later stages would take for slots, out of the column's metadata.
+        slots = ", ".join(f"`{f}` + 0.0D AS `{slot}`" for f, slot in zip(found, self.slot_columns()))
+        return [fill, lookup, SQLTransformer(statement=f"SELECT *, {slots} FROM __THIS__")]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        for stage in self.stages():
+            df = stage.transform(df)
+        return df
+
+    def vector_stages(self, spark: SparkSession, output: str = "features") -> list[Transformer]:
+        """Stages that turn the numbers and slots into one sparse vector; an unseen value has no slot in it."""
+        slots = self.slot_columns()
+        blocks = [f"{c}_block" for c in slots]
+        one_hot = []
+        if slots:
+            last = spark.createDataFrame([tuple(n - 1.0 for n in slots.values())], ", ".join(f"`{c}` double" for c in slots))
+            one_hot = [OneHotEncoder(inputCols=list(slots), outputCols=blocks, handleInvalid="keep", dropLast=True).fit(last)]
+        return [*one_hot, VectorAssembler(inputCols=[*self.number_columns(), *blocks], outputCol=output)]
 
     def encode(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` with ``features`` as a dense array of doubles."""
-        arr = F.array(*[F.expr(e) for e in self.slot_sql()]) if self.slot_sql() else F.array().cast("array<double>")
-        return df.withColumn("features", arr)
+        parts = [F.array(*(F.col(f"`{c}`") for c in self.number_columns())).cast("array<double>")]
+        for column, n in self.slot_columns().items():
+            slot, zero = F.col(f"`{column}`").cast("int"), F.lit(0.0)
+            one = F.when(slot < n, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>"))
+            parts.append(F.concat(F.array_repeat(zero, slot), one, F.array_repeat(zero, n - 1 - slot)))
+        return self.transform(df).select(*(F.col(f"`{c}`") for c in df.columns if c != "features"), F.concat(*parts).alias("features"))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)

@@ -1,10 +1,9 @@
 """Class-balanced classifiers over the encoded examples, as Spark ML pipelines.
 
-The fitted preprocessing (a ``SQLTransformer`` with frozen constants) and the
-classifier form one ``PipelineModel``, so a stored model scores raw example
+The fitted preprocessing (stages with frozen constants) and the classifier form one ``PipelineModel``, so a stored model scores raw example
 columns exactly as it did when fitted. Logistic regression is solved exactly
-by distributed Newton steps and scores through a generated SQL expression
-(MLlib's L-BFGS is available as ``solver="lbfgs"``); the forest is MLlib's.
+by distributed Newton steps and scores through a generated SQL expression; the
+forest is MLlib's.
 The split cutoff is stored beside the stages, so an evaluation can recompute
 the same test side and never score rows the model was trained on.
 """
@@ -15,7 +14,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,70 +100,21 @@ def bounded_rows(train: DataFrame, most: int) -> DataFrame:
     return train.orderBy(F.xxhash64(*KEY), *KEY).limit(most)
 
 
-def _fit(
-    train: DataFrame, make_classifier, model_key: str, cutoff_day: float | None, max_rows: int | None = None
-) -> TrainedModel:
-    """Fit preprocessing on ``train``, then the classifier built for its size, on ``max_rows`` examples at most."""
-    counts = label_counts(train)
-    pre = fit_preprocessing(train)
-    stages = [pre.transformer(), pre.assembler()]
-    prepared = with_class_weight(train if max_rows is None else bounded_rows(train, max_rows), counts)
-    for st in stages:
-        prepared = st.transform(prepared)
-    classifier = make_classifier(sum(counts.values()))
-    fitted = classifier.fit(prepared.select("features", LABEL, WEIGHT))
-    return TrainedModel(PipelineModel(stages=stages + [fitted]), pre, cutoff_day, model_key)
-
-
-def fit_logistic(
-    train: DataFrame,
-    c: float = 1.0,
-    max_iter: int = 2000,
-    tol: float = 1e-12,
-    cutoff_day: float | None = None,
-    solver: str = "newton",
-) -> TrainedModel:
+def fit_logistic(train: DataFrame, c: float = 1.0, cutoff_day: float | None = None) -> TrainedModel:
     """Class-balanced L2 logistic regression with an unpenalised intercept.
 
-    Minimises ½‖β‖² + C · Σ wᵢ · lossᵢ. The default solver takes exact Newton
-    steps (see :mod:`eventcast.operators.logistic`). ``solver="lbfgs"`` uses
-    MLlib instead: Spark minimises the weight-averaged loss plus
-    ½ · regParam · ‖β‖², so regParam = 1 / (C · Σw), where Σw is the number of
-    training rows for balanced weights, with feature standardisation off.
+    Minimises ½‖β‖² + C · Σ wᵢ · lossᵢ by exact Newton steps (see
+    :mod:`eventcast.operators.logistic`).
     """
-    if solver == "newton":
-        counts = label_counts(train)
-        pre = fit_preprocessing(train)
-        encode = pre.transformer()
-        rows = encode.transform(with_class_weight(train, counts))
-        beta, b, _ = fit_newton(rows, pre.slot_columns(), LABEL, WEIGHT, c=c)
-        scorer = SQLTransformer(statement=score_sql(pre.slot_columns(), beta, b, SCORE))
-        return TrainedModel(
-            PipelineModel(stages=[encode, scorer]),
-            pre,
-            cutoff_day,
-            "logreg",
-            coefficients=[float(x) for x in beta],
-            intercept=b,
-        )
-    if solver != "lbfgs":
-        raise ValueError(f"unknown solver {solver!r}")
-
-    def make(n: int) -> LogisticRegression:
-        return LogisticRegression(
-            featuresCol="features",
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            regParam=1.0 / (c * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            family="binomial",
-        )
-
-    return _fit(train, make, "logreg", cutoff_day)
+    counts = label_counts(train)
+    pre = fit_preprocessing(train)
+    rows = pre.transform(with_class_weight(train, counts))
+    columns = pre.number_columns(), pre.slot_columns()
+    beta, b, _ = fit_newton(rows, *columns, LABEL, WEIGHT, c=c)
+    scorer = SQLTransformer(statement=score_sql(*columns, beta, b, SCORE))
+    return TrainedModel(
+        PipelineModel(stages=[*pre.stages(), scorer]), pre, cutoff_day, "logreg", coefficients=[float(x) for x in beta], intercept=b
+    )
 
 
 def fit_forest(
@@ -205,7 +155,14 @@ def fit_forest(
         checkpointInterval=10,
         maxMemoryInMB=256,
     )
-    return _fit(train, lambda n: rf, "rf", cutoff_day, max_rows)
+    counts = label_counts(train)
+    pre = fit_preprocessing(train)
+    rows = pre.transform(with_class_weight(bounded_rows(train, max_rows), counts))
+    stages = pre.vector_stages(train.sparkSession)
+    for stage in stages:
+        rows = stage.transform(rows)
+    fitted = rf.fit(rows.select("features", LABEL, WEIGHT))
+    return TrainedModel(PipelineModel(stages=[*pre.stages(), *stages, fitted]), pre, cutoff_day, "rf")
 
 
 def add_score(model: PipelineModel, examples: DataFrame, name: str = "p_fail") -> DataFrame:
@@ -228,12 +185,6 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def logistic_coefficients(trained: TrainedModel) -> DataFrame:
     """One row per feature slot, then 'intercept'."""
-    if trained.coefficients is not None:
-        beta, b = trained.coefficients, trained.intercept
-    else:
-        lr = trained.model.stages[-1]
-        beta, b = [float(x) for x in lr.coefficients.toArray()], float(lr.intercept)
-    rows = list(zip(trained.preprocessing.slot_names(), [float(x) for x in beta]))
-    rows.append(("intercept", float(b)))
+    rows = [*zip(trained.preprocessing.slot_names(), trained.coefficients), ("intercept", trained.intercept)]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, "slot string, coefficient double")

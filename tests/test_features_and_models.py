@@ -94,7 +94,7 @@ def test_categories_with_quotes_and_empty_text_survive_encoding(spark):
     fitted = features.fit_preprocessing(train)
     cols = [i for i, n in enumerate(fitted.slot_names()) if n.startswith("grade_t=")]
     assert len(cols) == 3
-    rows = fitted.transformer().transform(train).collect()
+    rows = fitted.transform(train).collect()
     assert len(rows) == 4
 
 
@@ -146,12 +146,15 @@ def test_logistic_matches_a_direct_solution(spark, small_split):
     coef = {r.slot: r.coefficient for r in models.logistic_coefficients(trained).collect()}
     got = np.array([coef[s] for s in trained.preprocessing.slot_names()] + [coef["intercept"]])
     assert np.max(np.abs(got - theta)) < 1e-7
-    # MLlib's L-BFGS reaches the same optimum only roughly: the intercept and
-    # the one-hot blocks are nearly collinear.
-    approx = models.fit_logistic(train, solver="lbfgs")
-    coef = {r.slot: r.coefficient for r in models.logistic_coefficients(approx).collect()}
-    got = np.array([coef[s] for s in approx.preprocessing.slot_names()] + [coef["intercept"]])
-    assert np.max(np.abs(got - theta)) < 1e-2
+
+
+def test_logistic_with_thousands_of_categories(spark, small_split):
+    train, _ = small_split
+    many = train.crossJoin(spark.range(40)).withColumn("inspection_type", F.concat(F.lit("type "), F.pmod(F.xxhash64("camis", "id"), F.lit(5000))))
+    trained = models.fit_logistic(many)
+    assert len(trained.preprocessing.categories["inspection_type"]) > 4000
+    unseen = models.add_score(trained.model, many.limit(1).withColumn("inspection_type", F.lit("never seen"))).first()
+    assert 0 < unseen.p_fail < 1
 
 
 def test_logistic_rejects_a_single_class(spark, small_split):
