@@ -28,8 +28,8 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
-def cuts(data: np.ndarray) -> np.ndarray:
-    """Positions in UTF-8 text where a split is certain.
+def certain_splits(data: np.ndarray) -> np.ndarray:
+    """Whether a split before each byte of UTF-8 text, but the first, is certain.
 
     That is before an ASCII character, other than a letter, that follows a
     letter, and before a blank or line break that follows a letter or other
@@ -42,7 +42,7 @@ def cuts(data: np.ndarray) -> np.ndarray:
     ends_letter[1:] |= latin
     visible = ends_letter | ((data > 32) & (data < 127))
     blank = (data == 32) | (data == 10)
-    return np.flatnonzero((ends_letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (visible[:-1] & blank[1:])) + 1
+    return (ends_letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (visible[:-1] & blank[1:])
 
 
 class CachedEncoder:
@@ -104,7 +104,10 @@ class CachedEncoder:
         if not joined:
             return [np.zeros(0, np.int32)] * len(texts)
         data = np.frombuffer(joined, np.uint8)
-        edges = np.union1d(cuts(data), bounds)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = certain_splits(data)
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
         first, last = edges[:-1], edges[1:]
         # A piece's hash is the difference of two running sums, moved back to position 0.
         total = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * kept_powers(BASE, len(data))))
