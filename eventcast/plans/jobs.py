@@ -10,8 +10,10 @@ session's shared folder and return its result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from eventcast.spec import FEATURE_COLUMNS
 KEY = ["camis", "inspection_date_t"]
 #: Sources whose names start so are the numbered parts of the raw inspection log.
 LOG_PREFIX = "log-"
+BACKTEST_STARTS = ["2023-01-01", "2024-01-01", "2025-01-01"]
 
 
 # Stages -----------------------------------------------------------------
@@ -87,21 +90,27 @@ def build_examples_job(spark: SparkSession, raw_path: str, out_path: str) -> Dat
     return spark.read.parquet(out_path)
 
 
-def _train_side(spark: SparkSession, examples_path: str, test_fraction: float):
+def _train_side(spark: SparkSession, examples_path: str, test_fraction: float | None, test_start: str | None = None):
+    """The cutoff day and the examples labelled before it: an explicit date, or else the fraction's quantile."""
     examples = spark.read.parquet(examples_path)
-    cutoff = split.quantile_cutoff(examples, test_fraction).first()["cutoff_day"]
+    if test_start is not None:
+        cutoff = float((dt.date.fromisoformat(test_start) - dt.date(1970, 1, 1)).days)
+    else:
+        cutoff = split.quantile_cutoff(examples, test_fraction).first()["cutoff_day"]
     sided = split.with_side(examples, spark.createDataFrame([(cutoff,)], "cutoff_day double"))
     return cutoff, sided.where(F.col("side") == "train").persist(), sided
 
 
 def train_logistic_job(
-    spark: SparkSession, examples_path: str, model_path: str, test_fraction: float = 0.2
+    spark: SparkSession, examples_path: str, model_path: str, test_fraction: float = 0.2, test_start: str | None = None
 ) -> DataFrame:
     """Fit preprocessing and the balanced logistic model on the training side
-    and store them, with the cutoff, as one model. Returns the coefficients."""
-    cutoff, train, _ = _train_side(spark, examples_path, test_fraction)
+    and store them, with the cutoff, as one model. Returns the coefficients.
+
+    ``test_start`` (YYYY-MM-DD) replaces the test fraction."""
+    cutoff, train, _ = _train_side(spark, examples_path, test_fraction, test_start)
     trained = models.fit_logistic(train, cutoff_day=cutoff)
-    trained.test_fraction = test_fraction
+    trained.test_fraction = None if test_start else test_fraction
     trained.save(model_path)
     train.unpersist()
     return models.logistic_coefficients(trained)
@@ -115,11 +124,12 @@ def train_forest_job(
     num_trees: int = 400,
     max_depth: int = 30,
     seed: int = 42,
+    test_start: str | None = None,
 ) -> DataFrame:
     """Fit and store the balanced random forest. Returns one row describing it."""
-    cutoff, train, _ = _train_side(spark, examples_path, test_fraction)
+    cutoff, train, _ = _train_side(spark, examples_path, test_fraction, test_start)
     trained = models.fit_forest(train, num_trees, max_depth, seed, cutoff_day=cutoff)
-    trained.test_fraction = test_fraction
+    trained.test_fraction = None if test_start else test_fraction
     trained.save(model_path)
     train.unpersist()
     rf = trained.model.stages[-1]
@@ -170,7 +180,7 @@ def evaluate_model_job(
         "run_metadata": {
             "model_key": trained.model_key,
             "model_name": type(trained.model.stages[-1]).__name__,
-            "split_method": "time-quantile",
+            "split_method": "time-quantile" if trained.test_fraction is not None else "time-cutoff",
             "test_fraction": trained.test_fraction,
             "cutoff_day": trained.cutoff_day,
             "cutoff_date": str(
@@ -223,6 +233,38 @@ def compare_models_job(
     )
 
 
+def score_upcoming_job(spark: SparkSession, raw: DataFrame, model_path: str, out: str) -> DataFrame:
+    """Write each entity's probability that its coming event fails, from its latest dated event.
+
+    The stored model is applied as it is, and no label is needed.
+    """
+    trained = models.TrainedModel.load(spark, model_path)
+    timeline = history.add_history(rollup.event_rollup(raw))
+    latest = timeline.where("inspection_date_t IS NOT NULL AND inspection_date_t1 IS NULL")
+    write_table(models.add_score(trained.model, latest).select(*KEY, "p_fail"), out)
+    return spark.read.parquet(out)
+
+
+def backtest_job(spark: SparkSession, examples_path: str, out: str, test_starts: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Train anew before each test start and measure model and baselines on the labels from there on.
+
+    Each test start leaves its model, its cutoff and its run metadata in a
+    folder of its own. Returns one row per test start and predictor.
+    """
+    results = []
+    for start in test_starts:
+        train_logistic_job(spark, examples_path, f"{out}/{start}/logreg", test_start=start)
+        evaluated = evaluate_model_job(spark, examples_path, f"{out}/{start}/logreg", f"{out}/{start}/eval", threshold)
+        train = _train_side(spark, examples_path, None, start)[1]
+        n_train = train.count()
+        train.unpersist()
+        results.append(evaluated.select(
+            F.lit(start).cast("date").alias("test_start"), "predictor", F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
+            (F.col("tp") + F.col("fn")).alias("n_fail"), *metrics.METRIC_COLUMNS,
+        ))
+    return reduce(DataFrame.union, results)
+
+
 def model_reload_scores(spark: SparkSession, examples_path: str, model_path: str) -> DataFrame:
     """Scores of a freshly fitted logistic model beside the scores of the same
     model stored and loaded again in a new session."""
@@ -290,6 +332,19 @@ def model_reload_scores_query(spark: SparkSession, folder: str) -> DataFrame:
     return model_reload_scores(spark, _examples_table(spark, folder, work), f"{work}/logreg")
 
 
+def score_upcoming_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business's probability of a B or C at its coming inspection."""
+    work = run_dir(spark, "upcoming")
+    train_logistic_job(spark, _examples_table(spark, folder, work), f"{work}/logreg")
+    return score_upcoming_job(spark, q.raw_rows(spark, folder), f"{work}/logreg", f"{work}/scores")
+
+
+def backtest_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How well model and baselines would have predicted from the start of each of three years on."""
+    work = run_dir(spark, "backtest")
+    return backtest_job(spark, _examples_table(spark, folder, work), work, BACKTEST_STARTS)
+
+
 def table_fingerprint_query(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "fingerprint")
     return table_fingerprint(spark, _examples_table(spark, folder, work))

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.operators import baselines, features, history, metrics, models, projection, rollup, split
+from eventcast.operators import audit, baselines, features, history, metrics, models, projection, rollup, split
 from eventcast.sources import pages as page_source
 from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.schema_check import source_schema_check
@@ -106,6 +106,11 @@ def lookback_filter_query(spark: SparkSession, folder: str) -> DataFrame:
     return projection.lookback_filter(raw_rows(spark, folder), LOOKBACK_AS_OF, LOOKBACK_YEARS)
 
 
+def leakage_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Examples whose features rest on rows that the source loaded only after the next inspection."""
+    return audit.leakage_audit(raw_rows(spark, folder))
+
+
 # Events and history -----------------------------------------------------
 
 

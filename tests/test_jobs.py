@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventcast.operators import features, history, rollup, split
+from eventcast.operators import audit, features, history, rollup, split
 from eventcast.plans import jobs
 from eventcast.plans import queries as q
 from eventcast.session import run_dir, shared_dir
@@ -123,3 +123,44 @@ def test_a_session_without_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_upcoming_scores_cover_every_dated_business(spark, odd_dir, small_dir):
+    work = run_dir(spark, "upcoming-test")
+    jobs.build_examples_job(spark, f"{small_dir}/inspection_rows.parquet", f"{work}/examples")
+    jobs.train_logistic_job(spark, f"{work}/examples", f"{work}/logreg")
+    raw = spark.read.parquet(f"{odd_dir}/inspection_rows.parquet")
+    got = {r.camis: r for r in jobs.score_upcoming_job(spark, raw, f"{work}/logreg", f"{work}/scores").collect()}
+    events = rollup.event_rollup(raw).where("camis IS NOT NULL AND inspection_date_t IS NOT NULL")
+    latest = {r[0]: r[1] for r in events.groupBy("camis").agg(F.max("inspection_date_t")).collect()}
+    assert {k: r.inspection_date_t for k, r in got.items()} == latest
+    assert all(0 < r.p_fail < 1 for r in got.values())
+    one = next(iter(latest))
+    alone = jobs.score_upcoming_job(spark, raw.where(F.col("camis") == one), f"{work}/logreg", f"{work}/one").first()
+    assert alone.p_fail == got[one].p_fail
+
+
+def test_backtest_measures_each_start_on_its_own(spark, small_dir):
+    work = run_dir(spark, "backtest-test")
+    jobs.build_examples_job(spark, f"{small_dir}/inspection_rows.parquet", f"{work}/examples")
+    rows = {(str(r.test_start), r.predictor): r for r in jobs.backtest_job(spark, f"{work}/examples", work, ["2024-01-01", "2025-01-01"]).collect()}
+    examples = spark.read.parquet(f"{work}/examples").where("inspection_date_t1 IS NOT NULL")
+    for start in ("2024-01-01", "2025-01-01"):
+        test = examples.where(F.col("inspection_date_t1") >= F.lit(start).cast("date"))
+        r = rows[start, "persistence"]
+        assert (r.n_train, r.n_test, r.n_fail) == (examples.count() - test.count(), test.count(), test.where("y_t1 = 1").count())
+        assert rows[start, "always_a"].recall_fail == 0 and rows[start, "logreg"].recall_fail > 0
+        meta = json.loads(spark.read.text(f"{work}/{start}/eval/metrics").first()[0])["run_metadata"]
+        assert (meta["split_method"], meta["test_fraction"], meta["cutoff_date"]) == ("time-cutoff", None, start)
+
+
+def test_late_rows_are_found_among_the_covered_events(spark):
+    visits = ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01"]
+    late = {"2024-01-01": "2024-05-01 00:00:00", "2024-05-01": "2024-06-01 10:00:00"}
+    rows = [(i, "k", day, "Routine", "B", "3", "V1", "text", "Critical", late.get(day, f"{day} 09:00:00")) for i, day in enumerate(visits + visits[:1])]
+    names = "row_seq bigint, camis string, inspection_date string, inspection_type string, grade string, score string, violation_code string, violation_description string, critical_flag string, record_date string"
+    raw = spark.createDataFrame(rows, names).withColumn("record_date", F.col("record_date").cast("timestamp"))
+    got = [(r.n_source_rows, r.n_late_rows, r.leaks) for r in audit.leakage_audit(raw).orderBy("inspection_date_t").collect()]
+    assert got == [(2, 2, True), (3, 2, True), (4, 2, True), (5, 2, True), (4, 1, True)]
+    clean = audit.leakage_audit(raw.withColumn("record_date", F.lit(None).cast("timestamp"))).collect()
+    assert {(r.n_late_rows, r.last_loaded_at, r.leaks) for r in clean} == {(0, None, False)}
