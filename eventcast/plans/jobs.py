@@ -355,7 +355,7 @@ def snapshot_manifest_query(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "manifests")
     fetch_snapshots_job(spark, q.table(spark, folder, "fetch_pages"), q.table(spark, folder, "source_columns"), work)
     form = "snapshot_name string, dataset_id string, fetch_id string, since_date date, rows bigint, columns array<string>, written_at timestamp"
-    return spark.read.schema(form).json(f"{work}/manifests")
+    return spark.read.schema(form).json(f"{work}/manifests").select(*(f.split()[0] for f in form.split(", ")))
 
 
 def fetch_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
