@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcast.functions.cleaning import day_number
@@ -95,15 +95,26 @@ def split_at_quantile(examples: DataFrame, test_fraction: float = 0.2) -> DataFr
 
 
 def split_summary(examples: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    """One row describing the quantile split: cutoff, side sizes and positives."""
-    sided = with_side(examples, quantile_cutoff(examples, test_fraction))
+    """One row describing the quantile split: cutoff, side sizes and positives.
+
+    Examples are counted by label day once; the cutoff and both sides come from
+    those few counts, whose shuffle Spark reuses.
+    """
+    days = _label_day(examples).groupBy(LABEL_DAY).agg(F.count("*").alias("n"), F.count_if(F.col("y_t1") == 1).alias("pos"))
+    cutoff = days.agg(F.percentile(F.col(LABEL_DAY).cast("double"), F.lit(1.0 - test_fraction), F.col("n")).alias("cutoff_day"))
+    sided = days.crossJoin(F.broadcast(cutoff))
+    day, last = F.col(LABEL_DAY), F.col("cutoff_day")
+
+    def total(name: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0)).cast("bigint")
+
     return sided.agg(
         F.max("cutoff_day").alias("cutoff_day"),
-        F.count_if(F.col("side") == "train").alias("n_train"),
-        F.count_if(F.col("side") == "test").alias("n_test"),
-        F.count_if(F.col("side").isNull()).alias("n_neither"),
-        F.count_if((F.col("side") == "train") & (F.col("y_t1") == 1)).alias("pos_train"),
-        F.count_if((F.col("side") == "test") & (F.col("y_t1") == 1)).alias("pos_test"),
+        total("n", day < last).alias("n_train"),
+        total("n", day >= last).alias("n_test"),
+        total("n", day.isNull()).alias("n_neither"),
+        total("pos", day < last).alias("pos_train"),
+        total("pos", day >= last).alias("pos_test"),
     ).select(
         F.lit("time-quantile").alias("method"),
         F.lit(float(test_fraction)).alias("test_fraction"),

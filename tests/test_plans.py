@@ -54,3 +54,10 @@ def test_metrics_make_one_pass_without_key_shuffle(spark, small_dir):
     # Conditional counters in one global aggregate: no shuffle on a predictor key.
     assert "hashpartitioning(predictor" not in plan
     assert "Expand" not in plan
+
+
+def test_split_summary_reads_the_raw_table_once(spark, small_dir):
+    summary = q.split_summary_query(spark, small_dir)
+    summary.collect()
+    ran = _plan(summary).split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 1 and "ReusedExchange" in ran
