@@ -176,15 +176,17 @@ def current_examples(spark: SparkSession, out: str) -> DataFrame:
 
 
 def snapshot_updater(spark: SparkSession, out: str, source_columns: DataFrame, spec: EventSpec = DEFAULT_SPEC):
-    """Batch hook for page responses: log pages, re-classify touched snapshots'
-    runs, and rewrite a snapshot only when its winning run changes."""
+    """Batch hook for page responses: log pages and their sizes, re-classify
+    touched snapshots' runs from the sizes, and rewrite a snapshot only when its
+    winning run changes."""
 
     def update(pages: DataFrame, batch_id: int) -> None:
         write_batch(pages, f"{out}/pages", batch_id)
+        write_batch(page_source.page_stats(pages), f"{out}/page_stats", batch_id)
         touched = pages.select("snapshot_name").distinct()
-        seen = spark.read.parquet(f"{out}/pages").where(F.col(BATCH) <= batch_id).drop(BATCH)
-        seen = seen.join(touched, "snapshot_name", "left_semi")
-        runs = page_source.fetch_run_status(seen, source_columns, spec)
+        stats = spark.read.parquet(f"{out}/page_stats").where(F.col(BATCH) <= batch_id)
+        seen = stats.join(touched, "snapshot_name", "left_semi")
+        runs = page_source.fetch_run_status(seen.drop(BATCH), source_columns, spec)
         now = touched.join(
             runs.where("winner").select("snapshot_name", "fetch_id"), "snapshot_name", "left"
         )
@@ -193,7 +195,11 @@ def snapshot_updater(spark: SparkSession, out: str, source_columns: DataFrame, s
         changed = now.join(before, "snapshot_name", "left").where(
             ~F.col("fetch_id").eqNullSafe(F.col("before"))
         ).select("snapshot_name", "fetch_id").persist()
-        rows = page_source.snapshot_rows(seen, changed.where(F.col("fetch_id").isNotNull()), spec)
+        winners = changed.where(F.col("fetch_id").isNotNull())
+        # Bodies are read only from the batches that brought a new winner's pages.
+        held = [r[0] for r in seen.join(winners, "fetch_id", "left_semi").select(BATCH).distinct().collect()]
+        bodies = spark.read.parquet(f"{out}/pages").where(F.col(BATCH).isin(held)).drop(BATCH)
+        rows = page_source.snapshot_rows(bodies, winners, spec)
         write_batch(rows, f"{out}/snapshots", batch_id)
         write_batch(changed, f"{out}/winners", batch_id)
         changed.unpersist()
