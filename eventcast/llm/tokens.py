@@ -16,8 +16,8 @@ import numpy as np
 
 from eventcast.llm.words import BASE, BLOCK_BYTES, kept_powers, mix
 
-#: Pieces whose ids are kept, and slots of the table that finds them by hash.
-MAX_KEPT, SLOT_BITS = 1_500_000, 22
+#: Pieces whose ids are kept, and slots of each table that finds them by hash.
+MAX_KEPT, SLOT_BITS = 1_000_000, 21
 LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
@@ -45,6 +45,12 @@ def certain_splits(data: np.ndarray) -> np.ndarray:
     return (ends_letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (visible[:-1] & blank[1:])
 
 
+def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash's place in the first and in the second table."""
+    second = (hashes >> np.uint64(8)) & np.uint64((1 << SLOT_BITS) - 1)
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), second.astype(np.int64)
+
+
 class CachedEncoder:
     """Encodes texts exactly as ``Tokenizer.encode`` does without special tokens, faster."""
 
@@ -69,34 +75,36 @@ class CachedEncoder:
         return [t.id for t in self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.alphabet))]
 
     def _clear(self) -> None:
-        self.codes: dict[int, int] = {}
-        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
-        self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+        """Piece 0 stands for none. Numbers of pieces lie in two tables, at different digits of their hashes."""
+        self.slots = np.zeros((2, 1 << SLOT_BITS), np.int32)
+        self.hashes, self.starts, self.ids = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, np.int32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
         found = [self._word(w) if self.by_word and LETTERS.fullmatch(w) else self._ask(w) for w in words]
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.codes.update(zip(hashes.tolist(), range(len(self.hashes), len(self.hashes) + len(words))))
+        number = np.arange(len(self.hashes), len(self.hashes) + len(words), dtype=np.int32)
         self.hashes = np.concatenate([self.hashes, hashes])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        first, second = places(hashes)
+        free = self.slots[0, first] == 0
+        self.slots[0, first[free]] = number[free]
+        other = self.slots[0, first] != number
+        self.slots[1, second[other]] = number[other]
+        return number
 
     def _find(self, data: bytes, first: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The number of each piece; new ones are learnt. Of pieces with one slot, the latest has it."""
-        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        if not len(self.hashes):
-            self._learn(hashes[:1], [data[first[0] : last[0]].decode("utf-8", "surrogatepass")])
-        code = self.slots[slot]
-        missed = np.flatnonzero(self.hashes[code] != hashes)
+        """The number of each piece. New ones are learnt, and so are the few that later ones drove out of both tables."""
+        one, two = places(hashes)
+        number = self.slots[0, one]
+        other = np.flatnonzero(self.hashes[number] != hashes)
+        number[other] = self.slots[1, two[other]]
+        missed = other[self.hashes[number[other]] != hashes[other]]
         if len(missed):
-            different, one = np.unique(hashes[missed], return_index=True)
-            new = np.array([h not in self.codes for h in different.tolist()])
-            at = missed[one[new]]
-            self._learn(different[new], [data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(first[at].tolist(), last[at].tolist())])
-            known = np.array([self.codes[h] for h in different.tolist()], np.int32)
-            self.slots[(different >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = known
-            code[missed] = known[np.searchsorted(different, hashes[missed])]
-        return code
+            new, at, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            words = [data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(first[missed[at]].tolist(), last[missed[at]].tolist())]
+            number[missed] = self._learn(new, words)[which]
+        return number
 
     def _block(self, texts: list[bytes]) -> list[np.ndarray]:
         joined = b"".join(texts)
@@ -120,7 +128,7 @@ class CachedEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One int32 array of token ids per text."""
-        if len(self.codes) > MAX_KEPT:
+        if len(self.hashes) > MAX_KEPT:
             self._clear()
         raw, out, start, size = [t.encode("utf-8", "surrogatepass") for t in texts], [], 0, 0
         for i, t in enumerate(raw):
