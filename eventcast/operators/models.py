@@ -122,7 +122,7 @@ def fit_forest(
     num_trees: int = 400,
     max_depth: int = 30,
     seed: int = 42,
-    max_bins: int = 128,
+    max_bins: int = 64,
     cutoff_day: float | None = None,
     max_rows: int = 10_000,
 ) -> TrainedModel:
