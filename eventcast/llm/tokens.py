@@ -3,7 +3,8 @@
 Byte-pair vocabularies split a text into words before they merge, so a word gets
 the same ids wherever it stands. The encoder cuts texts where every such split
 does, asks the library once for each different piece, and looks the rest up by
-hash, for a whole batch of texts at a time.
+hash, for a whole batch of texts at a time. A text that holds one of the
+vocabulary's added tokens, such as an end-of-text mark, goes to the library whole.
 """
 
 from __future__ import annotations
@@ -59,6 +60,8 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        #: Compared without regard to case, as a vocabulary may lower a text before it looks for them.
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = byte_alphabet()
         self.keeps_blank = self._ask(" a") != self._ask("a")
         self.keeps_case = self._ask("A") != self._ask("a")
@@ -69,6 +72,10 @@ class CachedEncoder:
     def _ask(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _holds_added(self, text: str) -> bool:
+        small = text.lower()
+        return any(token in small for token in self.added)
+
     def _word(self, word: str) -> list[int]:
         text = word if self.keeps_blank else word.lstrip(" ")
         text = text if self.keeps_case else text.lower()
@@ -130,13 +137,16 @@ class CachedEncoder:
         """One int32 array of token ids per text."""
         if len(self.hashes) > MAX_KEPT:
             self._clear()
-        raw, out, start, size = [t.encode("utf-8", "surrogatepass") for t in texts], [], 0, 0
+        whole = {i: np.array(self._ask(t), np.int32) for i, t in enumerate(texts) if self._holds_added(t)}
+        raw = [b"" if i in whole else t.encode("utf-8", "surrogatepass") for i, t in enumerate(texts)]
+        out, start, size = [], 0, 0
         for i, t in enumerate(raw):
             if size + len(t) > BLOCK_BYTES and i > start:
                 out += self._block(raw[start:i])
                 start, size = i, 0
             size += len(t)
-        return out + self._block(raw[start:]) if raw else []
+        out += self._block(raw[start:]) if raw else []
+        return [whole.get(i, ids) for i, ids in enumerate(out)]
 
 
 _encoders: dict[str, CachedEncoder] = {}

@@ -217,4 +217,7 @@ def test_cached_encoder_equals_the_library(name):
     rng = np.random.default_rng(2)
     letters = np.array(list("ab Z'é,\n.1— \t́ßs×中 "))
     texts = ["", "".join(letters), *("".join(rng.choice(letters, rng.integers(40))) for _ in range(3000))]
+    for token in [t.content for t in fast.tokenizer.get_added_tokens_decoder().values()]:
+        texts += [token, f"a text{token}and {token.upper()} more", f"one  {token}\n two"]
+    texts.append("the last one")
     assert [x.tolist() for x in fast.encode(texts)] == [fast.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
