@@ -82,6 +82,15 @@ class TestNearDuplicates:
         assert {got[i] for i in range(40, 160)} == {40}
         assert all(got[i] == i for i in range(40))
 
+    def test_pairs_within_a_page_template_are_found(self, spark):
+        texts = []
+        for i in range(40):  # all alike at 0.78, pairs at 0.86
+            pair, own = 10_000 + 1000 * (i // 2), 100_000 + 1000 * i
+            texts.append(words(*range(1000), *range(pair, pair + 54), *range(own, own + 86)))
+        texts += [words(*range(n, n + 8)) for n in range(500_000, 508_000, 20)]
+        got = self.classes(spark, texts)
+        assert [got[i] for i in range(len(texts))] == [i - i % 2 if i < 40 else i for i in range(len(texts))]
+
     def test_sampling_agrees_with_weighted_similarity(self):
         sampler = near_duplicates.WeightedSampler(np.linspace(1, 3, near_duplicates.BUCKETS).astype(np.float32))
         rng, shared, true = np.random.default_rng(0), [], []
