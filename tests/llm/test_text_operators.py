@@ -91,6 +91,14 @@ class TestNearDuplicates:
         got = self.classes(spark, texts)
         assert [got[i] for i in range(len(texts))] == [i - i % 2 if i < 40 else i for i in range(len(texts))]
 
+    def test_rows_that_repeat_or_share_an_id(self, spark):
+        one, two, three = words(*range(50)), words(*range(100, 150)), words(*range(200, 250))
+        rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, three), (None, two), (None, "alone"), (4, None), (4, None)]
+        docs = spark.createDataFrame([(i, t, 1, "") for i, t in rows], DOCS)
+        got = near_duplicates.without_near_duplicates(spark, docs, "").collect()
+        kept = [(1, one), (2, two), (3, three), (None, "alone"), (4, None), (4, None)]
+        assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(kept, key=str)
+
     def test_sampling_agrees_with_weighted_similarity(self):
         sampler = near_duplicates.WeightedSampler(np.linspace(1, 3, near_duplicates.BUCKETS).astype(np.float32))
         rng, shared, true = np.random.default_rng(0), [], []
