@@ -20,8 +20,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventcast.operators.baselines import split_with
@@ -243,16 +243,6 @@ class FittedPreprocessing:
             df = stage.transform(df)
         return df
 
-    def vector_stages(self, spark: SparkSession, output: str = "features") -> list[Transformer]:
-        """Stages that turn the numbers and slots into one sparse vector; an unseen value has no slot in it."""
-        slots = self.slot_columns()
-        blocks = [f"{c}_block" for c in slots]
-        one_hot = []
-        if slots:
-            last = spark.createDataFrame([tuple(n - 1.0 for n in slots.values())], ", ".join(f"`{c}` double" for c in slots))
-            one_hot = [OneHotEncoder(inputCols=list(slots), outputCols=blocks, handleInvalid="keep", dropLast=True).fit(last)]
-        return [*one_hot, VectorAssembler(inputCols=[*self.number_columns(), *blocks], outputCol=output)]
-
     def encode(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` with ``features`` as a dense array of doubles."""
         parts = [F.array(*(F.col(f"`{c}`") for c in self.number_columns())).cast("array<double>")]

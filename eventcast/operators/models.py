@@ -3,7 +3,7 @@
 The fitted preprocessing (stages with frozen constants) and the classifier form one ``PipelineModel``, so a stored model scores raw example
 columns exactly as it did when fitted. Logistic regression is solved exactly
 by distributed Newton steps and scores through a generated SQL expression; the
-forest is MLlib's.
+forest's exact trees are rows of a node table (see :mod:`eventcast.operators.forest`).
 The split cutoff is stored beside the stages, so an evaluation can recompute
 the same test side and never score rows the model was trained on.
 """
@@ -14,21 +14,20 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.ml.feature import SQLTransformer
 
 from eventcast.operators.features import FittedPreprocessing, fit_preprocessing
-from eventcast.operators.logistic import fit_newton, score_sql
-from eventcast.session import shared_dir
+from eventcast.operators.forest import ForestModel, fit_trees
+from eventcast.operators.logistic import Layout, fit_newton, score_sql
 
 KEY = ["camis", "inspection_date_t"]
 WEIGHT = "class_weight"
 LABEL = "label"
 SCORE = "model_p_fail"
+FOREST = "rf"
 
 
 def label_counts(train: DataFrame) -> dict[int, int]:
@@ -55,7 +54,7 @@ def with_class_weight(train: DataFrame, counts: dict[int, int]) -> DataFrame:
 class TrainedModel:
     """A fitted pipeline with what is needed to reproduce and describe it."""
 
-    model: PipelineModel
+    model: PipelineModel | ForestModel
     preprocessing: FittedPreprocessing
     cutoff_day: float | None
     model_key: str
@@ -66,7 +65,10 @@ class TrainedModel:
     def save(self, path: str) -> None:
         """Store stages, fitted constants and the split cutoff under ``path``."""
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/pipeline")
+        if isinstance(self.model, ForestModel):
+            self.model.save(path)
+        else:
+            self.model.write().overwrite().save(f"{path}/pipeline")
         meta = {
             "model_key": self.model_key,
             "cutoff_day": self.cutoff_day,
@@ -81,9 +83,12 @@ class TrainedModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> TrainedModel:
-        model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         pre = FittedPreprocessing(**json.loads(meta["preprocessing"]))
+        if meta["model_key"] == FOREST:
+            model = ForestModel.load(spark, path, pre.number_columns(), pre.slot_columns(), SCORE)
+        else:
+            model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         return TrainedModel(
             model,
             pre,
@@ -95,11 +100,6 @@ class TrainedModel:
         )
 
 
-def bounded_rows(train: DataFrame, most: int) -> DataFrame:
-    """``most`` examples at most, chosen by a hash of their key: the same ones under any partitioning."""
-    return train.orderBy(F.xxhash64(*KEY), *KEY).limit(most)
-
-
 def fit_logistic(train: DataFrame, c: float = 1.0, cutoff_day: float | None = None) -> TrainedModel:
     """Class-balanced L2 logistic regression with an unpenalised intercept.
 
@@ -120,65 +120,36 @@ def fit_logistic(train: DataFrame, c: float = 1.0, cutoff_day: float | None = No
 def fit_forest(
     train: DataFrame,
     num_trees: int = 400,
-    max_depth: int = 30,
+    max_depth: int | None = None,
     seed: int = 42,
-    max_bins: int = 64,
     cutoff_day: float | None = None,
-    max_rows: int = 10_000,
+    sample_rows: int = 20_000,
 ) -> TrainedModel:
-    """Class-balanced random forest of Gini trees on bootstrap samples, trying
-    √p features per split. Spark caps depth at 30, which stands for unlimited.
-
-    Unpruned trees hold about one node per training row, and the driver keeps
-    them all. ``max_rows`` bounds the examples that the trees learn from, and so
-    the model, whatever the size of the table; class weights and preprocessing
-    come from the whole training side.
-
-    Deep trees are grown level by level in node groups; caching each row's
-    node id between levels (checkpointed every ten levels into the shared
-    folder) saves recomputing it from the root at every level, several times
-    faster without changing any split.
+    """Class-balanced random forest of exact Gini trees on bootstrap samples, of
+    any depth unless ``max_depth`` bounds it.
+
+    Each tree draws its own sample from the whole training side, ``sample_rows``
+    at most on average, and balances the classes within it. That bounds a tree
+    and the model, whatever the size of the table.
     """
-    shared_dir(train.sparkSession)
-    rf = RandomForestClassifier(
-        featuresCol="features",
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        bootstrap=True,
-        seed=seed,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        maxMemoryInMB=256,
-    )
-    counts = label_counts(train)
+    label_counts(train)
     pre = fit_preprocessing(train)
-    rows = pre.transform(with_class_weight(bounded_rows(train, max_rows), counts))
-    stages = pre.vector_stages(train.sparkSession)
-    for stage in stages:
-        rows = stage.transform(rows)
-    fitted = rf.fit(rows.select("features", LABEL, WEIGHT))
-    return TrainedModel(PipelineModel(stages=[*pre.stages(), *stages, fitted]), pre, cutoff_day, "rf")
+    columns = pre.number_columns(), pre.slot_columns()
+    nodes = fit_trees(pre.transform(train), *columns, "y_t1", KEY, num_trees, seed, sample_rows, max_depth)
+    layout = Layout(tuple(columns[0]), tuple(columns[1].items()))
+    return TrainedModel(ForestModel(PipelineModel(stages=pre.stages()), layout, nodes, SCORE), pre, cutoff_day, FOREST)
 
 
-def add_score(model: PipelineModel, examples: DataFrame, name: str = "p_fail") -> DataFrame:
+def add_score(model: PipelineModel | ForestModel, examples: DataFrame, name: str = "p_fail") -> DataFrame:
     """``examples`` with the model's fail probability in column ``name``.
 
     Intermediate columns of the pipeline are dropped again, so several models
     can score the same rows one after another in a single pass, without a join.
     """
-    before = set(examples.columns)
-    out = model.transform(examples)
-    p = vector_to_array(F.col("probability"))[1] if "probability" in out.columns else F.col(SCORE)
-    out = out.withColumn(name, p)
-    return out.drop(*[c for c in out.columns if c not in before and c != name])
+    return model.transform(examples).select(*(F.col(f"`{c}`") for c in examples.columns if c != name), F.col(SCORE).alias(name))
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score(model: PipelineModel | ForestModel, examples: DataFrame) -> DataFrame:
     """Fail probability of each example from raw example columns."""
     return add_score(model, examples).select(*KEY, "y_t1", "p_fail")
 

@@ -39,6 +39,8 @@ from eventcast.spec import FEATURE_COLUMNS
 KEY = ["camis", "inspection_date_t"]
 #: Sources whose names start so are the numbered parts of the raw inspection log.
 LOG_PREFIX = "log-"
+#: What the run metadata calls each model.
+MODEL_NAMES = {"logreg": "LogisticRegression", "rf": "RandomForestClassifier"}
 BACKTEST_STARTS = ["2023-01-01", "2024-01-01", "2025-01-01"]
 
 
@@ -122,7 +124,7 @@ def train_forest_job(
     model_path: str,
     test_fraction: float = 0.2,
     num_trees: int = 400,
-    max_depth: int = 30,
+    max_depth: int | None = None,
     seed: int = 42,
     test_start: str | None = None,
 ) -> DataFrame:
@@ -132,10 +134,12 @@ def train_forest_job(
     trained.test_fraction = None if test_start else test_fraction
     trained.save(model_path)
     train.unpersist()
-    rf = trained.model.stages[-1]
-    return spark.createDataFrame(
-        [("rf", rf.getNumTrees, max_depth, int(rf.totalNumNodes), cutoff)],
-        "model_key string, num_trees int, max_depth int, total_nodes long, cutoff_day double",
+    return models.TrainedModel.load(spark, model_path).model.nodes.agg(
+        F.lit(trained.model_key).alias("model_key"),
+        F.countDistinct("tree").cast("int").alias("num_trees"),
+        F.max("depth").alias("max_depth"),
+        F.count("*").alias("total_nodes"),
+        F.lit(cutoff).cast("double").alias("cutoff_day"),
     )
 
 
@@ -145,6 +149,19 @@ def _test_side(spark: SparkSession, examples_path: str, cutoff_day: float) -> Da
     return sided.where(F.col("side") == "test")
 
 
+def score_test_side(spark: SparkSession, examples_path: str, model_path: str, out: str) -> models.TrainedModel:
+    """Write the test side's scores under a stored model and the two simple baselines, one column each.
+
+    Whatever is measured or compared later reads this table, so the model runs once.
+    """
+    trained = models.TrainedModel.load(spark, model_path)
+    test = _test_side(spark, examples_path, trained.cutoff_day)
+    scored = models.add_score(trained.model, test, trained.model_key)
+    persistence = baselines.persistence_p_fail().alias("persistence")
+    write_table(scored.select(*KEY, "y_t1", trained.model_key, F.lit(0.0).alias("always_a"), persistence), out)
+    return trained
+
+
 def evaluate_model_job(
     spark: SparkSession,
     examples_path: str,
@@ -155,20 +172,13 @@ def evaluate_model_job(
 ) -> DataFrame:
     """Score the test side with a stored model and the two simple baselines.
 
-    Writes ``metrics`` (JSON: test size, run metadata, one record per
+    Writes ``scores`` (a row per test example), ``metrics`` (JSON: test size, run metadata, one record per
     predictor, the model's class report and optional threshold tuning) and
     ``confusion_matrix`` (CSV, truth rows × decision columns). Returns one
     row per predictor with counts and fail-class metrics.
     """
-    trained = models.TrainedModel.load(spark, model_path)
-    test = _test_side(spark, examples_path, trained.cutoff_day)
-    wide = models.add_score(trained.model, test, trained.model_key).select(
-        *KEY,
-        "y_t1",
-        trained.model_key,
-        F.lit(0.0).alias("always_a"),
-        baselines.persistence_p_fail().alias("persistence"),
-    ).persist()
+    trained = score_test_side(spark, examples_path, model_path, f"{out_dir}/scores")
+    wide = spark.read.parquet(f"{out_dir}/scores")
     predictors = {trained.model_key: trained.model_key, "always_a": "always_a", "persistence": "persistence"}
     result = metrics.with_fail_metrics(metrics.confusion_counts(wide, predictors, [threshold])).select(
         "predictor", "threshold", F.col("n").alias("n_test"), *metrics.COUNT_COLUMNS, *metrics.METRIC_COLUMNS
@@ -179,7 +189,7 @@ def evaluate_model_job(
         "n_test": rows[0]["n_test"] if rows else 0,
         "run_metadata": {
             "model_key": trained.model_key,
-            "model_name": type(trained.model.stages[-1]).__name__,
+            "model_name": MODEL_NAMES[trained.model_key],
             "split_method": "time-quantile" if trained.test_fraction is not None else "time-cutoff",
             "test_fraction": trained.test_fraction,
             "cutoff_day": trained.cutoff_day,
@@ -205,34 +215,33 @@ def evaluate_model_job(
         }
     text = json.dumps(report, default=str, sort_keys=True)
     spark.createDataFrame([(text,)], "report string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/metrics")
-    matrix = metrics.confusion_matrix(model_scores, threshold).select(
-        "truth", F.col("pred_ok").alias("pred_ok(A)"), F.col("pred_fail").alias("pred_fail(BC+)")
-    )
-    matrix.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/confusion_matrix")
-    wide.unpersist()
+    write_confusion_matrix(metrics.confusion_matrix(model_scores, threshold), f"{out_dir}/confusion_matrix")
     return spark.createDataFrame(rows, result.schema)
 
 
-def compare_models_job(
-    spark: SparkSession, examples_path: str, model_paths: dict[str, str], thresholds: Sequence[float] = (0.5, 0.7)
-) -> DataFrame:
-    """Precision, recall and F1 of stored models at each threshold, one table.
+def write_confusion_matrix(matrix: DataFrame, out: str) -> None:
+    """The confusion table as one CSV file with a header."""
+    named = matrix.select("truth", F.col("pred_ok").alias("pred_ok(A)"), F.col("pred_fail").alias("pred_fail(BC+)"))
+    named.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
 
-    All models score the same test side (from the first model's cutoff) and
-    every (model, threshold) count comes out of one scan.
-    """
-    loaded = {k: models.TrainedModel.load(spark, p) for k, p in model_paths.items()}
-    first = next(iter(loaded.values()))
-    test = _test_side(spark, examples_path, first.cutoff_day)
-    wide = test
-    for key, trained in loaded.items():
-        wide = models.add_score(trained.model, wide, key)
-    counts = metrics.confusion_counts(wide, {k: k for k in loaded}, list(thresholds))
-    return metrics.with_fail_metrics(counts).select(
+
+def compare_scores(spark: SparkSession, score_paths: dict[str, str], thresholds: Sequence[float] = (0.5, 0.7)) -> DataFrame:
+    """Precision, recall and F1 of models at each threshold, from the scores that each one left on the same test side."""
+    counts = [metrics.confusion_counts(spark.read.parquet(path), {key: key}, list(thresholds)) for key, path in score_paths.items()]
+    return metrics.with_fail_metrics(reduce(DataFrame.union, counts)).select(
         F.col("predictor").alias("model"), "threshold", *metrics.METRIC_COLUMNS
     )
 
 
+def compare_models_job(
+    spark: SparkSession, examples_path: str, model_paths: dict[str, str], out: str, thresholds: Sequence[float] = (0.5, 0.7)
+) -> DataFrame:
+    """Score the test side with each stored model, write the scores under ``out`` and compare them in one table."""
+    for key, path in model_paths.items():
+        score_test_side(spark, examples_path, path, f"{out}/{key}")
+    return compare_scores(spark, {key: f"{out}/{key}" for key in model_paths}, thresholds)
+
+
 def score_upcoming_job(spark: SparkSession, raw: DataFrame, model_path: str, out: str) -> DataFrame:
     """Write each entity's probability that its coming event fails, from its latest dated event.
 
@@ -265,6 +274,13 @@ def backtest_job(spark: SparkSession, examples_path: str, out: str, test_starts:
     return reduce(DataFrame.union, results)
 
 
+def confusion_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Truth against decision at the working threshold, both rows always present; written as CSV and read back."""
+    out = f"{run_dir(spark, 'confusion')}/confusion_matrix"
+    write_confusion_matrix(metrics.confusion_matrix(q.conditional_rate_scores_query(spark, folder), q.WORKING_THRESHOLD), out)
+    return spark.read.option("header", True).schema("truth string, pred_ok bigint, pred_fail bigint").csv(out)
+
+
 def model_reload_scores(spark: SparkSession, examples_path: str, model_path: str) -> DataFrame:
     """Scores of a freshly fitted logistic model beside the scores of the same
     model stored and loaded again in a new session."""
@@ -300,7 +316,7 @@ def train_logistic_job_query(spark: SparkSession, folder: str) -> DataFrame:
 def train_forest_job_query(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "train-forest")
     return train_forest_job(
-        spark, _examples_table(spark, folder, work), f"{work}/rf", num_trees=q.FOREST_TREES, max_depth=q.FOREST_DEPTH
+        spark, _examples_table(spark, folder, work), f"{work}/rf", num_trees=q.FOREST_TREES
     )
 
 
@@ -315,7 +331,7 @@ def evaluate_forest_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation report of the stored forest beside the two simple baselines."""
     work = run_dir(spark, "evaluate-forest")
     examples = _examples_table(spark, folder, work)
-    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES, max_depth=q.FOREST_DEPTH)
+    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES)
     return evaluate_model_job(spark, examples, f"{work}/rf", f"{work}/eval", 0.5)
 
 
@@ -323,8 +339,8 @@ def compare_models_job_query(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "compare")
     examples = _examples_table(spark, folder, work)
     train_logistic_job(spark, examples, f"{work}/logreg")
-    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES, max_depth=q.FOREST_DEPTH)
-    return compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"})
+    train_forest_job(spark, examples, f"{work}/rf", num_trees=q.FOREST_TREES)
+    return compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"}, f"{work}/scores")
 
 
 def model_reload_scores_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +403,7 @@ def end_to_end_run(spark: SparkSession, folder: str, work: str, num_trees: int)
     examples = f"{work}/examples"
     build_examples_job(spark, f"{work}/fetch/log", examples)
     train_logistic_job(spark, examples, f"{work}/logreg")
-    train_forest_job(spark, examples, f"{work}/rf", num_trees=num_trees, max_depth=q.FOREST_DEPTH)
+    train_forest_job(spark, examples, f"{work}/rf", num_trees=num_trees)
     evaluate_model_job(spark, examples, f"{work}/logreg", f"{work}/eval-logreg", 0.5, [0.5, 0.7])
     evaluate_model_job(spark, examples, f"{work}/rf", f"{work}/eval-rf", 0.5, [0.5, 0.7])
-    return compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"})
+    return compare_scores(spark, {"logreg": f"{work}/eval-logreg/scores", "rf": f"{work}/eval-rf/scores"})

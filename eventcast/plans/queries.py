@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.operators import audit, baselines, features, history, metrics, models, projection, rollup, split
+from eventcast.operators import audit, baselines, features, forest, history, metrics, models, projection, rollup, split
 from eventcast.sources import pages as page_source
 from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.schema_check import source_schema_check
@@ -26,7 +26,6 @@ LOOKBACK_AS_OF = "2026-01-01"
 LOOKBACK_YEARS = 3
 SPLIT_DATE = "2025-01-01"
 FOREST_TREES = 400
-FOREST_DEPTH = 30
 SEED = 42
 KEY = ["camis", "inspection_date_t"]
 BASELINE_KEYS = ["always_a", "persistence", "conditional_rate"]
@@ -269,11 +268,6 @@ def best_threshold_query(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.best_threshold(threshold_sweep_query(spark, folder))
 
 
-def confusion_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Truth against decision at the working threshold, both rows always present."""
-    return metrics.confusion_matrix(conditional_rate_scores_query(spark, folder), WORKING_THRESHOLD)
-
-
 def class_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy and averages."""
     return metrics.class_report(conditional_rate_scores_query(spark, folder), WORKING_THRESHOLD)
@@ -383,18 +377,19 @@ def logistic_threshold_sweep_query(spark: SparkSession, folder: str) -> DataFram
 
 def _forest(spark: SparkSession, folder: str):
     train, test = sides_of(spark, folder)
-    return models.fit_forest(train, FOREST_TREES, FOREST_DEPTH, SEED), test
+    return models.fit_forest(train, FOREST_TREES, seed=SEED), test
 
 
 def forest_fit_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per-slot importance of the fitted forest, with its size."""
     trained, _ = _forest(spark, folder)
-    rf = trained.model.stages[-1]
-    rows = [
-        (name, float(imp), rf.getNumTrees, int(rf.totalNumNodes))
-        for name, imp in zip(trained.preprocessing.slot_names(), rf.featureImportances.toArray())
-    ]
-    return spark.createDataFrame(rows, "slot string, importance double, num_trees int, total_nodes long")
+    nodes = trained.model.nodes
+    slots = spark.createDataFrame(list(enumerate(trained.preprocessing.slot_names())), "slot int, name string")
+    size = nodes.agg(F.countDistinct("tree").cast("int").alias("num_trees"), F.count("*").alias("total_nodes"))
+    importance = F.coalesce("importance", F.lit(0.0)).alias("importance")
+    return slots.join(forest.importances(nodes), "slot", "left").crossJoin(F.broadcast(size)).select(
+        F.col("name").alias("slot"), importance, "num_trees", "total_nodes"
+    )
 
 
 def forest_scores_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,11 +195,3 @@ def test_forest_beats_the_constant_baseline(spark, small_split):
     ).first()
     assert counts.tp > 0
     assert scored.where("p_fail < 0 OR p_fail > 1").count() == 0
-
-
-def test_forest_learns_from_the_same_bounded_rows_under_any_partitioning(small_split):
-    train, _ = small_split
-    keys = [{tuple(r) for r in models.bounded_rows(df, 50).select(*models.KEY).collect()} for df in (train, train.repartition(7, "score_t"))]
-    assert len(keys[0]) == 50 and keys[0] == keys[1]
-    small, large = (models.fit_forest(train, num_trees=5, max_rows=n).model.stages[-1].totalNumNodes for n in (50, 400))
-    assert small <= 5 * 100 < large

@@ -92,7 +92,7 @@ def test_refetch_lists_snapshots_without_a_winner(spark, odd_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir"])
-def test_comparison_scores_both_models_in_one_pass(spark, request, folder):
+def test_comparison_covers_both_models_and_thresholds(spark, request, folder):
     path = request.getfixturevalue(folder)
     work = run_dir(spark, "compare-test")
     examples = f"{work}/examples"
@@ -100,7 +100,7 @@ def test_comparison_scores_both_models_in_one_pass(spark, request, folder):
     jobs.train_logistic_job(spark, examples, f"{work}/logreg")
     # A small forest keeps the test quick; the comparison logic is the same.
     jobs.train_forest_job(spark, examples, f"{work}/rf", num_trees=10, max_depth=6)
-    table = jobs.compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"})
+    table = jobs.compare_models_job(spark, examples, {"logreg": f"{work}/logreg", "rf": f"{work}/rf"}, f"{work}/scores")
     rows = {(r.model, r.threshold): r for r in table.collect()}
     assert set(rows) == {("logreg", 0.5), ("logreg", 0.7), ("rf", 0.5), ("rf", 0.7)}
     assert rows[("logreg", 0.5)].recall_fail >= rows[("logreg", 0.7)].recall_fail
@@ -109,8 +109,11 @@ def test_comparison_scores_both_models_in_one_pass(spark, request, folder):
 def test_full_run_goes_through_its_own_files(spark, small_dir, monkeypatch):
     work = run_dir(spark, "full-run-test")
     monkeypatch.setattr(q, "raw_rows", None)
+    scored, add_score = [], jobs.models.add_score
+    monkeypatch.setattr(jobs.models, "add_score", lambda model, examples, name: scored.append(name) or add_score(model, examples, name))
     got = jobs.end_to_end_run(spark, small_dir, work, num_trees=4).collect()
     assert {(r.model, r.threshold) for r in got} == {(m, t) for m in ("logreg", "rf") for t in (0.5, 0.7)}
+    assert scored == ["logreg", "rf"]  # each model scores the test side once
     raw = spark.read.parquet(f"{small_dir}/inspection_rows.parquet")
     expected = history.supervised_examples(rollup.event_rollup(raw))
     assert _rows(spark.read.parquet(f"{work}/examples")) == _rows(expected)
