@@ -106,7 +106,7 @@ class TestNearDuplicates:
             a = rng.integers(0, 1 << 63, 400, np.uint64)
             b = np.sort(np.concatenate([a[:380], rng.integers(0, 1 << 63, 20, np.uint64)]))
             a, counts = np.sort(a), np.ones(400, np.int64)
-            true.append(sampler.similarity((a, counts), (b, counts)))
+            true.append(near_duplicates.similarity((a, sampler.weights(a, counts)), (b, sampler.weights(b, counts)))[0])
             shared.append((sampler.bands(a, counts) == sampler.bands(b, counts)).mean())
         assert abs(np.mean(shared) - np.mean(true) ** near_duplicates.ROWS) < 0.06
 
