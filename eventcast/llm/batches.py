@@ -14,6 +14,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 MAX_ROWS, MAX_CHARS = 512, 8_000_000
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to clash with no column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """The batch in order, in slices of few rows and, but for single long texts, few characters."""
     start = size = 0

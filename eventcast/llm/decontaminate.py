@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from eventcast.llm.batches import texts, with_result
+from eventcast.llm.batches import free_name, texts, with_result
 
 WINDOW_WORDS = 10
 #: Benchmark text that one automaton holds, in bytes; a larger benchmark is scanned for block by block.
@@ -125,4 +125,5 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
 def without_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark, into="_hits").where("_hits.n_hit = 0").drop("_hits")
+    hits = free_name(docs, "hits")
+    return find_benchmark_passages(docs, benchmark, into=hits).where(F.col(hits)["n_hit"] == 0).drop(hits)

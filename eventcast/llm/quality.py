@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from eventcast.llm.batches import pieces, texts, with_result
+from eventcast.llm.batches import free_name, pieces, texts, with_result
 from eventcast.llm.words import word_hashes
 
 TERMS, REPEAT_TERMS, DIMENSIONS, NEIGHBOURS = 1024, 32, 48, 7
@@ -163,4 +163,5 @@ def without_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """The documents whose score reaches the keeping threshold."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out("doc_id"))
     model = fit_quality(docs, labels, "doc_id", "text", "quality")
-    return score_quality(docs, model, into="_score").where(F.col("_score") >= KEEP_SCORE).drop("_score")
+    score = free_name(docs, "score")
+    return score_quality(docs, model, into=score).where(F.col(score) >= KEEP_SCORE).drop(score)
