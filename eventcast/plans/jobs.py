@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.operators import baselines, history, metrics, models, rollup, split
+from eventcast.operators import baselines, bootstrap, history, metrics, models, rollup, split
 from eventcast.operators.features import check_feature_list
 from eventcast.operators.projection import raw_type_validation
 from eventcast.plans import queries as q
@@ -26,6 +26,7 @@ from eventcast.session import run_dir
 from eventcast.sources import pages as page_source
 from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.snapshot import (
+    content_fingerprint,
     empty_snapshots,
     read_snapshots,
     snapshot_manifest,
@@ -242,6 +243,11 @@ def compare_models_job(
     return compare_scores(spark, {key: f"{out}/{key}" for key in model_paths}, thresholds)
 
 
+def f1_gain_interval_job(spark: SparkSession, scores_path: str, model_key: str = "logreg", threshold: float = 0.5) -> DataFrame:
+    """The F1 gain of a model over each simple baseline, with a 95 % interval, from the scores it left on the test side."""
+    return bootstrap.f1_gains(spark.read.parquet(scores_path), model_key, ["always_a", "persistence"], threshold)
+
+
 def score_upcoming_job(spark: SparkSession, raw: DataFrame, model_path: str, out: str) -> DataFrame:
     """Write each entity's probability that its coming event fails, from its latest dated event.
 
@@ -327,6 +333,15 @@ def evaluate_model_job_query(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_model_job(spark, examples, f"{work}/logreg", f"{work}/eval", 0.5)
 
 
+def f1_gain_interval_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Is the logistic model really better than each baseline? Its F1 gain, with an interval from resampled businesses."""
+    work = run_dir(spark, "f1-gain")
+    examples = _examples_table(spark, folder, work)
+    train_logistic_job(spark, examples, f"{work}/logreg")
+    score_test_side(spark, examples, f"{work}/logreg", f"{work}/scores")
+    return f1_gain_interval_job(spark, f"{work}/scores")
+
+
 def evaluate_forest_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation report of the stored forest beside the two simple baselines."""
     work = run_dir(spark, "evaluate-forest")
@@ -366,6 +381,11 @@ def table_fingerprint_query(spark: SparkSession, folder: str) -> DataFrame:
     return table_fingerprint(spark, _examples_table(spark, folder, work))
 
 
+def content_fingerprint_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and content fingerprint of the stored example table: equal for equal examples, however they are stored."""
+    return content_fingerprint(spark.read.parquet(_examples_table(spark, folder, run_dir(spark, "content"))))
+
+
 def snapshot_manifest_query(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest written beside each snapshot, read back from its JSON file."""
     work = run_dir(spark, "manifests")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventcast.sources.schema_check import source_schema_check
 from eventcast.spec import DEFAULT_SPEC, EventSpec
@@ -46,8 +47,23 @@ def empty_snapshots(runs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The rows of all written snapshots."""
-    return spark.read.parquet(path).where("row_seq IS NOT NULL").select(*columns)
+    """The rows of all written snapshots. Names stay text, also where they look like numbers or dates."""
+    found = spark.read.parquet(path).schema
+    form = StructType([StructField(f.name, StringType() if f.name == "snapshot_name" else f.dataType) for f in found])
+    return spark.read.schema(form).parquet(path).where("row_seq IS NOT NULL").select(*columns)
+
+
+def content_fingerprint(df: DataFrame) -> DataFrame:
+    """One row: number of rows, and a fingerprint of what they hold.
+
+    Two hashes of each row are added up over all tasks, so neither the order
+    of rows and columns nor the layout of files matters, while a changed
+    value or a repeated row does. A null differs from every value.
+    """
+    columns = [part for c in sorted(df.columns) for part in (F.lit(c), F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    text = F.concat_ws(":", F.count("*").cast("string"), *(F.coalesce(s, F.lit(0)).cast("string") for s in sums))
+    return df.agg(F.count("*").alias("rows"), F.sha2(text, 256).alias("fingerprint"))
 
 
 def snapshot_manifest(

@@ -229,12 +229,13 @@ def start_page_stream(pages_stream: DataFrame, out: str, checkpoint: str, source
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream over one table's Parquet files in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stream over one table's Parquet files in ``folder``, whether the table is one file or a folder of files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, the path may lead to a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_event_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
