@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.operators import audit, baselines, features, forest, history, metrics, models, projection, rollup, split
+from eventcast.operators import audit, baselines, features, forest, history, metrics, models, projection, quantiles, rollup, split
 from eventcast.sources import pages as page_source
 from eventcast.sources.live import paged_rows, source_reads
 from eventcast.sources.schema_check import source_schema_check
@@ -315,6 +315,14 @@ def approx_median_fill_query(spark: SparkSession, folder: str) -> DataFrame:
     return features.median_fill(quantile_split_of(spark, folder).where(F.col("side") == "train"), approx=True)
 
 
+def selected_median_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact training medians by selection, for measures with too many distinct values to count each."""
+    train, _ = sides_of(spark, folder)
+    found = quantiles.exact_quantiles(train, features.NUMERIC_FEATURES)
+    rows = [(name, n, median, n > 0) for name, (n, median) in found.items()]
+    return spark.createDataFrame(rows, "feature string, n_values long, median double, kept boolean")
+
+
 def population_scale_query(spark: SparkSession, folder: str) -> DataFrame:
     """Population standard deviation of each median-filled feature, the divisor of the scaled value."""
     train, _ = sides_of(spark, folder)
