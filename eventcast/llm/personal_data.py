@@ -38,9 +38,8 @@ BROAD = {
 CONTEXT_CHARS = 24
 FEATURES = ["digits", "length", "dots", "separators", "plus", "bracket", "at", "luhn", "octets", "word_before", "word_after", "hint"]
 HINTS = r"(?i)(tel|phone|call|fax|mobile|card|visa|mail|contact|address|ip|host|server)\W{0,3}(\w+\W+)?$"
-#: Proposed spans that the trees learn from and are calibrated on, chosen by hash.
-MAX_PROPOSALS = 20_000
-PRECISION = 0.995
+#: Share of true spans from a threshold on, and the steps between 0 and 1 in which thresholds are set.
+PRECISION, STEPS = 0.995, 10_000
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -76,8 +75,9 @@ def digits_of(text: Column) -> Column:
 
 
 def passes_luhn(digits: Column) -> Column:
+    """Null without digits."""
     def add(total: Column, i: Column) -> Column:
-        digit = F.substring(digits, -i, F.lit(1)).cast("int") * (2 - i % 2)
+        digit = F.substring(digits, -i, F.lit(1)).try_cast("int") * (2 - i % 2)
         return total + digit - F.when(digit > 9, 9).otherwise(0)
 
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(digits), F.lit(1))), F.lit(0), add) % 10 == 0
@@ -170,35 +170,47 @@ def tree_sum(trees: list, span: Column, features: list[str]) -> Column:
     return sum((w * value(tree) for w, tree in trees), F.lit(0.0))
 
 
-def least_score(rows: list[tuple[float, float]]) -> float:
-    """The smallest score from which on the share of true spans stays at the wanted precision; 2 if there is none."""
-    best, true = 2.0, 0
-    ordered = sorted(rows, reverse=True)
-    for n, (score, label) in enumerate(ordered, 1):
-        true += label > 0
-        last_of_score = n == len(ordered) or ordered[n][0] < score
-        if last_of_score and true >= PRECISION * n:
-            best = score
+def least_score(counts: list[tuple[int, int, int]]) -> float:
+    """The smallest score from which on the share of true spans stays at the wanted precision; 2 if there is none.
+
+    ``counts`` holds a step of the score, and how many spans and how many true ones score there.
+    """
+    best, spans, true = 2.0, 0, 0
+    for step, n, n_true in sorted(counts, reverse=True):
+        spans, true = spans + n, true + n_true
+        if true >= PRECISION * spans:
+            best = step / STEPS
     return best
 
 
-def fit_span_model(docs: DataFrame, text: str) -> SpanModel | None:
-    """Teach the trees which proposals the strict patterns confirm; None if there is nothing to tell apart."""
+def described_proposals(docs: DataFrame, text: Column) -> DataFrame:
+    """How often each combination of features occurs among all proposals, confirmed by the strict patterns (label 1) or not.
+
+    Every third document, by hash, is held out from training.
+    """
     body = F.coalesce(text, F.lit(""))
-    found = docs.select(proposals(body).alias("p"), F.transform(strict_spans(body), code).alias("true")).where(F.size("p") > 0)
-    rows = found.select(F.explode("p").alias("s"), "true").select(
-        *(F.col(f"s.{f}") for f in FEATURES),
-        F.array_contains("true", code(F.col("s"))).cast("double").alias("label"),
-        F.xxhash64("s", F.size("true")).alias("h"),
+    held = (F.pmod(F.xxhash64(body), F.lit(3)) == 0).alias("held")
+    found = docs.select(proposals(body).alias("p"), F.transform(strict_spans(body), code).alias("true"), held).where(F.size("p") > 0)
+    rows = found.select(F.explode("p").alias("s"), "true", "held").select(
+        *(F.col(f"s.{f}") for f in FEATURES), F.array_contains("true", code(F.col("s"))).cast("double").alias("label"), "held"
     )
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.orderBy("h").limit(MAX_PROPOSALS).coalesce(1))
-    sample = sample.select("features", "label", "h").checkpoint()
-    held = F.pmod("h", F.lit(3)) == 0
-    if {r.label for r in sample.where(~held).select("label").distinct().collect()} != {0.0, 1.0}:
+    return rows.groupBy(*FEATURES, "label", "held").agg(F.count("*").cast("double").alias("n"))
+
+
+def fit_span_model(docs: DataFrame, text: str) -> SpanModel | None:
+    """Teach the trees which proposals the strict patterns confirm; None if there is nothing to tell apart.
+
+    All proposals of all documents count, as weights of the different combinations of features.
+    """
+    table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described_proposals(docs, text))
+    table = table.select("features", "label", "held", "n", (F.col("at") > 0).alias("mail")).checkpoint()
+    if {r.label for r in table.where("NOT held").select("label").distinct().collect()} != {0.0, 1.0}:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=5).fit(sample.where(~held))
-    scored = model.transform(sample.where(held)).select(vector_to_array("features").alias("f"), vector_to_array("probability")[1].alias("p"), "label").collect()
-    mail, number = ([(r.p, r.label) for r in scored if (r.f[FEATURES.index("at")] > 0) == is_mail] for is_mail in (True, False))
+    model = GBTClassifier(maxIter=12, maxDepth=3, seed=5, weightCol="n").fit(table.where("NOT held"))
+    step = F.floor(vector_to_array("probability")[1] * STEPS).alias("step")
+    scored = model.transform(table.where("held")).groupBy("mail", step).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("true"))
+    counts = scored.collect()
+    mail, number = ([(r.step, r.n, r.true) for r in counts if r.mail == kind] for kind in (True, False))
     return SpanModel(printed_trees(model.toDebugString, list(model.treeWeights)), (least_score(mail), least_score(number)))
 
 

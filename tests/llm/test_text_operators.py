@@ -194,6 +194,13 @@ class TestPersonalData:
         assert added.where("NOT s.certain").count() <= 2
         assert personal_data.fit_span_model(docs.limit(0), F.col("text")) is None
 
+    def test_the_trees_learn_from_every_proposal(self, spark):
+        # Addresses are made up for the test.
+        docs = spark.range(25_000).select(F.concat(F.lit("from a"), "id", F.lit("@example.org, or b@nowhere")).alias("text"))
+        counts = personal_data.described_proposals(docs, F.col("text")).groupBy("label").agg(F.sum("n")).collect()
+        assert dict(map(tuple, counts)) == {0.0: 50_000.0}  # a comma belongs to the broad match, and no dot follows the other
+        assert personal_data.least_score([(9000, 996, 996), (8000, 4, 0), (7000, 1000, 1000), (10, 100, 0)]) == 0.7
+
 
 class TestPacking:
     def test_plan_uses_every_length_once(self):
