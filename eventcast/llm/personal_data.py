@@ -10,6 +10,7 @@ are applied as one SQL expression, so that documents never leave their rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -42,7 +43,7 @@ HINTS = r"(?i)(tel|phone|call|fax|mobile|card|visa|mail|contact|address|ip|host|
 PRECISION, STEPS = 0.995, 10_000
 
 
-def spans_of(text: Column, pattern: str) -> Column:
+def spans_of(text: Column, pattern: str, after: int = 1) -> Column:
     """All matches as structs of start, end, text, and the characters before and after."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     empty = F.array().cast("array<struct<start:int,end:int,text:string,before:string,after:string>>")
@@ -51,7 +52,7 @@ def spans_of(text: Column, pattern: str) -> Column:
         start = state.at + F.length(pair.gap)
         span = F.struct(
             start.alias("start"), (start + F.length(pair.hit)).alias("end"), pair.hit.alias("text"),
-            F.right(pair.gap, F.lit(CONTEXT_CHARS)).alias("before"), F.left(pair.next, F.lit(1)).alias("after"),
+            F.right(pair.gap, F.lit(CONTEXT_CHARS)).alias("before"), F.left(pair.next, F.lit(after)).alias("after"),
         )
         return F.struct((start + F.length(pair.hit)).alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
@@ -138,7 +139,7 @@ class SpanModel:
     thresholds: tuple[float, float]
 
     def accepts(self, span: Column) -> Column:
-        margin = tree_sum(self.trees, span, FEATURES)
+        margin = tree_sum(self.trees, lambda k: span[FEATURES[k]])
         score = 1 / (1 + F.exp(-2 * margin))
         return score >= F.when(span.at > 0, self.thresholds[0]).otherwise(self.thresholds[1])
 
@@ -159,13 +160,13 @@ def printed_trees(text: str, weights: list[float]) -> list[tuple[float, list]]:
     return [(w, node()) for w in weights]
 
 
-def tree_sum(trees: list, span: Column, features: list[str]) -> Column:
-    """The weighted sum of the trees' values for a struct of features."""
+def tree_sum(trees: list, feature: Callable[[int], Column]) -> Column:
+    """The weighted sum of the trees' values; ``feature`` gives the input of a number."""
 
     def value(node) -> Column:
         if isinstance(node, float):
             return F.lit(node)
-        return F.when(span[features[node[0]]] <= node[1], value(node[2])).otherwise(value(node[3]))
+        return F.when(feature(node[0]) <= node[1], value(node[2])).otherwise(value(node[3]))
 
     return sum((w * value(tree) for w, tree in trees), F.lit(0.0))
 
