@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,20 @@ def test_what_a_change_touches(places, changed, touched, needed):
     assert timelines.touched_places(places, changed, 3) == (touched, needed)
 
 
+def test_the_newest_version_of_each_event_counts():
+    places, versions, arrivals = np.array([7, 3, 7, 5, 1]), np.array([0, 0, 2, 0, 0]), np.array([10, 10, 20, 10, 10])
+    assert timelines.events_around(places, versions, arrivals, 1) == ([3, 2], [1, 3, 2])
+    # An older version that arrives late changes nothing.
+    assert timelines.events_around(places, np.array([3, 0, 2, 0, 0]), arrivals, 1) == ([], [])
+
+
+def test_many_businesses_need_no_call_each(spark):
+    """The state is kept by Spark's own aggregation; Python only sees whole batches of timelines."""
+    rows = "camis string, place int, version long, inspection_type string, grade_t string, score_t double, n_violations_t long, n_critical_violations_t long"
+    plan = timelines.changed_timelines(spark.createDataFrame([], rows), 3)._jdf.queryExecution().toString()
+    assert "collect_list" in plan and "ArrowEvalPython" in plan and "TransformWithState" not in plan
+
+
 def test_late_rows_and_restarts_end_in_the_batch_table(spark, odd_dir):
     raw = q.raw_rows(spark, odd_dir)
     work = run_dir(spark, "timelines-test")
