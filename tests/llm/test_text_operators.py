@@ -91,6 +91,49 @@ class TestNearDuplicates:
         got = self.classes(spark, texts)
         assert [got[i] for i in range(len(texts))] == [i - i % 2 if i < 40 else i for i in range(len(texts))]
 
+    def test_comparisons_grow_with_the_members_of_a_group(self, spark, monkeypatch):
+        rng, texts, met = np.random.default_rng(5), [words(*range(300))], []
+        for i in range(314):  # the last 14 are at 0.73 to the first text, and less to all others
+            copy = list(range(300))
+            for k, at in enumerate(rng.choice(60, 2 if i < 300 else 9, replace=False)):
+                copy[5 * at + 2] = 10_000 + 10 * i + k
+            texts.append(words(*copy))
+        texts += [words(*range(n, n + 8)) for n in range(500_000, 564_000, 20)]
+        compared = near_duplicates.compared
+
+        def counted(pairs, *args, **kwargs):
+            met.append(pairs.count())
+            return compared(pairs, *args, **kwargs)
+
+        monkeypatch.setattr(near_duplicates, "compared", counted)
+        got = self.classes(spark, texts)
+        assert [got[i] for i in range(315)] == [0] * 301 + list(range(301, 315))
+        assert sum(met) < 3 * 315, met
+
+    def test_groups_are_told_apart_as_by_all_pairs(self, spark, monkeypatch):
+        rng = np.random.default_rng(11)
+        texts = [words(*range(400))]
+        for i in range(24):  # parts of one text, edited and of different lengths
+            start, length = int(rng.integers(0, 90)), int(rng.integers(290, 330))
+            part = list(range(start, min(400, start + length)))
+            for at in rng.choice(len(part), int(rng.integers(2, 7)), replace=False):
+                part[at] = 10_000 + int(rng.integers(60))
+            texts.append(words(*part))
+        texts += [words(*range(n, n + 8)) for n in range(500_000, 507_000, 20)]
+        docs = spark.createDataFrame([(i, t, 1, "") for i, t in enumerate(texts)], DOCS)
+        size = near_duplicates.SHINGLE_WORDS
+        sampler = near_duplicates.WeightedSampler(near_duplicates.shingle_rarity(near_duplicates.document_shares(docs, "text", size)))
+        held = [near_duplicates.counted_shingles(w, size) for w in word_hashes(texts[:25])]
+        bands, weighted = [set(sampler.bands(*h)) for h in held], [(h[0], sampler.weights(*h).astype(np.float32).astype(float)) for h in held]
+        root = list(range(25))
+        for a in range(25):
+            for b in range(a):
+                if bands[a] & bands[b] and near_duplicates.similarity(weighted[a], weighted[b])[0] >= near_duplicates.SIMILARITY:
+                    root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        monkeypatch.setattr(near_duplicates, "LISTED", 6)
+        got = dict(near_duplicates.near_duplicate_classes(docs).collect())
+        assert 1 < len(set(root)) < 25 and [got[i] for i in range(25)] == root
+
     def test_rows_that_repeat_or_share_an_id(self, spark):
         one, two, three = words(*range(50)), words(*range(100, 150)), words(*range(200, 250))
         rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, three), (None, two), (None, "alone"), (4, None), (4, None)]
@@ -99,6 +142,13 @@ class TestNearDuplicates:
         kept = [(1, one), (2, two), (3, three), (None, "alone"), (4, None), (4, None)]
         assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(kept, key=str)
 
+    def test_repeated_rows_have_one_class_each(self, spark):
+        one, near = words(*range(200)), words(*range(199), 999)
+        rows = [(1, one), (1, one), (2, near), (2, near), (3, words(*range(500, 600))), (3, words(*range(500, 600)))]
+        docs = spark.createDataFrame([(i, t, 1, "") for i, t in rows], DOCS)
+        got = near_duplicates.near_duplicate_classes(docs).collect()
+        assert sorted(tuple(r) for r in got) == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 3), (3, 3)]
+
     def test_sampling_agrees_with_weighted_similarity(self):
         sampler = near_duplicates.WeightedSampler(np.linspace(1, 3, near_duplicates.BUCKETS).astype(np.float32))
         rng, shared, true = np.random.default_rng(0), [], []
